@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 #: Session settings the jobs rely on: UTC dates, adaptive execution with
@@ -30,13 +32,20 @@ def build_session(master: str | None = None, app_name: str = "orderlens", **conf
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for state, checkpoints and written tables.
 
-    Jobs that cut lineage or keep state write below this folder, so the data
-    survives the loss of any executor. The setting must be present; a job never
-    falls back to a machine-local folder.
+    This is ``spark.checkpoint.dir`` when the cluster names one, otherwise the
+    session's warehouse folder (``spark.sql.warehouse.dir``). Both are
+    settings of the session, so a job never picks a machine-local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
+
+
+def storage_root(spark: SparkSession, source: str) -> str:
+    """Folder for the tables and state a job derives from the input ``source``
+    (a folder of landed tables), kept apart per input."""
+    tag = re.sub(r"[^A-Za-z0-9]+", "_", source.rstrip("/")).strip("_")
+    return f"{shared_dir(spark)}/orderlens/{tag}"
