@@ -154,3 +154,6 @@ GROUP BY source, order_date, zip, country, order_id, order_lines, source_file, l
 #: DuckDB: the stored table after refreshing over every loaded row.
 INCREMENTAL_MONTHLY_COUNTRY_REVENUE_SQL = f"""WITH {LINES_CTE}
 SELECT year, month, country, count(*) AS lines, sum(revenue) AS revenue FROM lines GROUP BY year, month, country"""
+
+#: DuckDB: distinct stored rows.
+STREAM_ORDER_DEDUP_SQL = f"WITH {STORED_CTE} SELECT DISTINCT * FROM stored"
