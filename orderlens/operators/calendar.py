@@ -29,18 +29,20 @@ def fill_calendar(monthly: DataFrame, keys: Sequence[str], last_index: Column, v
     """One row per key and calendar month from the key's first month through
     ``last_index`` (a month index), ``value`` 0 where the key had no row.
 
-    The calendar is generated per key from its bounds (a few hundred months),
-    then joined back on the key and month.
+    Each key's months (at most one row per calendar month, so bounded by the
+    calendar, however many lines the key has) are gathered into one map and
+    the full calendar is generated from it: no join back to the aggregate.
     """
-    idx = monthly.withColumn("_m", month_index(F.col("year"), F.col("month")))
-    bounds = idx.groupBy(*keys).agg(F.min("_m").alias("_first"))
-    months = bounds.select(*keys, F.explode(F.sequence(F.col("_first"), last_index)).alias("_m"))
-    filled = months.join(idx.select(*keys, "_m", value), [*keys, "_m"], "left")
-    return filled.select(
+    idx = monthly.select(*keys, month_index(F.col("year"), F.col("month")).alias("_m"), value)
+    per_key = idx.groupBy(*keys).agg(
+        F.min("_m").alias("_first"), F.map_from_entries(F.collect_list(F.struct("_m", value))).alias("_v"))
+    months = per_key.select(*keys, "_v", F.explode(F.sequence(F.col("_first"), last_index)).alias("_m"))
+    zero = F.lit(0).cast(monthly.schema[value].dataType)
+    return months.select(
         *keys,
         (F.floor(F.col("_m") / 12)).cast("int").alias("year"),
         (F.col("_m") % 12 + 1).cast("int").alias("month"),
-        F.coalesce(F.col(value), F.lit(0).cast(monthly.schema[value].dataType)).alias(value),
+        F.coalesce(F.try_element_at(F.col("_v"), F.col("_m")), zero).alias(value),
     )
 
 

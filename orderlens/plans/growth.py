@@ -15,27 +15,36 @@ from ..operators.calendar import (
     year_to_date,
 )
 from ..operators.metrics import rank_desc, ratio, revenue_sum, top_per_group
-from .common import LINES_CTE, lines_of
+from ..operators.orders import order_lines
+from .common import LINES_CTE, lines_of, orders_of
 
 
-def _last_month(lines: DataFrame):
-    """Month index of the latest month with any line (a scalar subquery)."""
-    return lines.agg(F.max(month_index(F.col("year"), F.col("month")))).scalar()
+def _last_month(orders: DataFrame):
+    """Month index of the latest month with any line: the latest order date
+    among orders whose array has an element. A scalar subquery that only
+    measures array lengths, without building the lines."""
+    with_lines = orders.where(F.json_array_length("order_lines") > 0)
+    latest = F.max("order_date")
+    return with_lines.agg(month_index(F.year(latest), F.month(latest))).scalar()
 
 
-def country_calendar(lines: DataFrame) -> DataFrame:
+def _country_lines(orders: DataFrame) -> DataFrame:
+    return order_lines(orders.where(F.col("country").isNotNull()), keys=("Revenue",))
+
+
+def country_calendar(orders: DataFrame) -> DataFrame:
     """Per non-null country, every month from its first month with lines to the
     data's last month, with revenue (0 when none) and ytd."""
-    monthly = monthly_sums(lines.where(F.col("country").isNotNull()), ["country"])
-    monthly = monthly.withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(28,4)")))
-    filled = fill_calendar(monthly, ["country"], _last_month(lines))
+    monthly = (monthly_sums(_country_lines(orders), ["country"])
+               .withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(28,4)"))))
+    filled = fill_calendar(monthly, ["country"], _last_month(orders))
     return year_to_date(filled, ["country"])
 
 
-def ytd_growth_rows(lines: DataFrame) -> DataFrame:
+def ytd_growth_rows(orders: DataFrame) -> DataFrame:
     """YTD growth against the same calendar month a year earlier; months whose
     prior YTD is missing or zero are dropped."""
-    ytd = prior_year_value(country_calendar(lines), ["country"], "ytd", "prior_ytd")
+    ytd = prior_year_value(country_calendar(orders), ["country"], "ytd", "prior_ytd")
     return (ytd.where(F.col("prior_ytd").isNotNull() & (F.col("prior_ytd") != 0))
                .select("country", "year", "month", "ytd", "prior_ytd", growth("ytd", "prior_ytd").alias("growth")))
 
@@ -56,7 +65,7 @@ def recorded_ytd_growth(lines: DataFrame) -> DataFrame:
 
 def country_ytd_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly and year-to-date revenue per country on a complete calendar."""
-    return country_calendar(lines_of(spark, folder, keys=("Revenue",))).select(
+    return country_calendar(orders_of(spark, folder)).select(
         "country", "year", "month", "revenue", "ytd")
 
 
@@ -68,7 +77,7 @@ def country_ytd_revenue_reference(spark: SparkSession, folder: str) -> DataFrame
 
 def country_ytd_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's YTD growth against the same month of the previous year."""
-    return ytd_growth_rows(lines_of(spark, folder, keys=("Revenue",)))
+    return ytd_growth_rows(orders_of(spark, folder))
 
 
 def country_ytd_growth_reference(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,14 +87,14 @@ def country_ytd_growth_reference(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_ytd_growth_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Every country ranked by YTD growth in every month (equal growth shares a rank)."""
-    g = ytd_growth_rows(lines_of(spark, folder, keys=("Revenue",)))
+    g = ytd_growth_rows(orders_of(spark, folder))
     return g.select("year", "month", "country", "growth",
                     rank_desc(["year", "month"], "growth").alias("rank"))
 
 
 def monthly_ytd_growth_leader(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the countries with the highest YTD growth (ties kept)."""
-    g = ytd_growth_rows(lines_of(spark, folder, keys=("Revenue",)))
+    g = ytd_growth_rows(orders_of(spark, folder))
     return (top_per_group(g, ["year", "month"], "growth")
             .select("year", "month", "country", F.col("growth").alias("ytd_growth"))
             .orderBy("year", "month", "country"))
@@ -101,7 +110,7 @@ def monthly_ytd_growth_leader_reference(spark: SparkSession, folder: str) -> Dat
 
 def rolling_12m_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing twelve-month revenue per country over a complete calendar."""
-    cal = country_calendar(lines_of(spark, folder, keys=("Revenue",)))
+    cal = country_calendar(orders_of(spark, folder))
     return trailing_sum(cal, ["country"], "revenue", 12, "rolling_12m").select(
         "country", "year", "month", "revenue", "rolling_12m")
 
@@ -109,10 +118,10 @@ def rolling_12m_revenue_by_country(spark: SparkSession, folder: str) -> DataFram
 def country_missing_months(spark: SparkSession, folder: str) -> DataFrame:
     """Months without any line of a country, between its first month and the
     data's last month."""
-    lines = lines_of(spark, folder, keys=())
-    counts = (lines.where(F.col("country").isNotNull())
-                   .groupBy("country", "year", "month").agg(F.count(F.lit(1)).alias("n")))
-    filled = fill_calendar(counts, ["country"], _last_month(lines), value="n")
+    orders = orders_of(spark, folder)
+    lines = order_lines(orders.where(F.col("country").isNotNull()), keys=())
+    counts = lines.groupBy("country", "year", "month").agg(F.count(F.lit(1)).alias("n"))
+    filled = fill_calendar(counts, ["country"], _last_month(orders), value="n")
     return filled.where(F.col("n") == 0).select("country", "year", "month")
 
 
