@@ -19,6 +19,16 @@ from .common import LINES_CTE
 from .feeds import STORED_CTE
 
 
+#: Stored schema of the lines table (partition columns last).
+LINES_SCHEMA = (
+    "source string, order_date date, zip string, country string, order_id bigint, line_pos int, "
+    "order_line int, product_id int, units int, revenue decimal(18,4), year int, month int")
+
+#: Stored schema of the monthly country revenue table.
+REVENUE_SCHEMA = (
+    "country string, lines bigint, revenue decimal(28,4), year int, month int")
+
+
 def write_table(df: DataFrame, path: str, partition_by=(), name: str | None = None) -> None:
     """Replace the table at ``path`` with ``df``; register it as ``name``."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
@@ -36,7 +46,7 @@ def materialize_lines(lines: DataFrame, path: str) -> DataFrame:
     Later queries filtering on year and month read only those folders.
     """
     write_table(lines.select(*LINE_COLUMNS), path, ("year", "month"))
-    return lines.sparkSession.read.parquet(path).select(*LINE_COLUMNS)
+    return lines.sparkSession.read.schema(LINES_SCHEMA).parquet(path).select(*LINE_COLUMNS)
 
 
 def materialize_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +138,8 @@ def refresh_monthly_country_revenue(spark: SparkSession, feeds: dict[str, DataFr
            .partitionBy("year", "month").parquet(table_path))
     new_mark = orders.agg(F.max("loaded_at").alias("loaded_at"))
     new_mark.write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(table_path).select("year", "month", "country", "lines", "revenue")
+    return spark.read.schema(REVENUE_SCHEMA).parquet(table_path).select(
+        "year", "month", "country", "lines", "revenue")
 
 
 def incremental_monthly_country_revenue(spark: SparkSession, folder: str) -> DataFrame:

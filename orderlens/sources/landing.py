@@ -25,6 +25,11 @@ from .files import CSV_HEADER, JSON_KEYS, valid_date, valid_integer
 #: Landed columns of the order tables, with the feed name first.
 LANDED_COLUMNS = ("source", *STORED_COLUMNS)
 
+#: Schema of a landed order table as stored, partition column last.
+LANDED_SCHEMA = (
+    "source string, order_date date, zip string, country string, order_id bigint, order_lines string, "
+    "source_file string, loaded_at timestamp, month_start date")
+
 _CSV_SCHEMA = ", ".join(f"{name} STRING" for name in CSV_HEADER)
 _JSON_SCHEMA = ArrayType(StructType([StructField(k, StringType()) for k in JSON_KEYS]))
 _QUOTED = r'"(?:[^"]|"")*"'
@@ -187,7 +192,7 @@ def land_order_files(spark: SparkSession, feed_files: DataFrame, landed: dict[st
                    .unionByName(new_rows.select(month)).distinct())
         path = f"{root}/orders_{feed}"
         write_landed(result, changed, path)
-        out.append(spark.read.parquet(path).select(*LANDED_COLUMNS))
+        out.append(spark.read.schema(LANDED_SCHEMA).parquet(path).select(*LANDED_COLUMNS))
     result = out[0]
     for part in out[1:]:
         result = result.unionByName(part)

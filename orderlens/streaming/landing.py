@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.landing import LANDED_COLUMNS, checked_deliveries, delivered_rows, path_exists
+from ..sources.landing import LANDED_COLUMNS, LANDED_SCHEMA, checked_deliveries, delivered_rows, path_exists
 
 
 def initialize_landed(landed: dict[str, DataFrame], root: str) -> None:
@@ -44,7 +44,7 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, batc
                     .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
     for feed in ("csv", "json"):
         path = f"{root}/orders_{feed}"
-        current = spark.read.parquet(path).select(*LANDED_COLUMNS, "month_start")
+        current = spark.read.schema(LANDED_SCHEMA).parquet(path).select(*LANDED_COLUMNS, "month_start")
         landed_at = current.groupBy(F.col("source_file").alias("file_name")).agg(
             F.max("loaded_at").alias("_landed"))
         mine = (valid.where(F.col("feed") == feed).join(landed_at, "file_name", "left")
@@ -61,7 +61,7 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, batc
         (kept.select(*LANDED_COLUMNS, "month_start").unionByName(new_rows)
              .write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy("month_start").parquet(staged))
-        (spark.read.parquet(staged).select(*LANDED_COLUMNS, "month_start")
+        (spark.read.schema(LANDED_SCHEMA).parquet(staged).select(*LANDED_COLUMNS, "month_start")
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("month_start").parquet(path))
 
@@ -82,6 +82,6 @@ def start_land_order_files(feed_files: DataFrame, landed: dict[str, DataFrame],
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed rows of both feeds."""
-    csv = spark.read.parquet(f"{root}/orders_csv").select(*LANDED_COLUMNS)
-    js = spark.read.parquet(f"{root}/orders_json").select(*LANDED_COLUMNS)
+    csv = spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/orders_csv").select(*LANDED_COLUMNS)
+    js = spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/orders_json").select(*LANDED_COLUMNS)
     return csv.unionByName(js)

@@ -45,7 +45,8 @@ def start_monthly_country_revenue(feeds: dict[str, DataFrame], table_path: str,
 
 def read_monthly_country_revenue(spark: SparkSession, table_path: str) -> DataFrame:
     """The current table: per group, the totals of the latest batch."""
-    changes = spark.read.parquet(table_path)
+    changes = spark.read.schema(
+        "year int, month int, country string, lines bigint, revenue decimal(28,4), batch_id bigint").parquet(table_path)
     latest = changes.groupBy("year", "month", "country").agg(
         F.max_by(F.struct("lines", "revenue"), "batch_id").alias("_t"))
     return latest.select("year", "month", "country", "_t.lines", "_t.revenue")
