@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.lines import REVENUE_SUM_TYPE
+from .joins import checked_small_side
 
 
 def ratio(numerator: Column, denominator: Column, scale: float = 1.0) -> Column:
@@ -90,13 +91,14 @@ def daily_counts(df: DataFrame, key: str, date_col: str) -> DataFrame:
 def frequent_keys_only(df: DataFrame, key: str, more_than: int = 2) -> DataFrame:
     """Rows whose non-null ``key`` occurs on more than ``more_than`` rows.
 
-    The counts are one partial aggregate per key; the semi join keeps rows
-    unchanged and lets adaptive execution broadcast the counts when small.
+    The counts are one partial aggregate per key (a hot key costs one row per
+    task). The frequent keys are then checked for size and broadcast to a
+    semi join, so the rows themselves are never shuffled.
     """
     counts = (df.where(F.col(key).isNotNull()).groupBy(key)
                 .agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > more_than).select(key))
-    return df.join(counts, key, "left_semi")
+    return df.join(checked_small_side(counts), key, "left_semi")
 
 
 def day_steps(daily: DataFrame, key: str, date_col: str) -> DataFrame:

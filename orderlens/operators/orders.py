@@ -3,6 +3,7 @@ latest month and collapsing exact repeats."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -91,28 +92,33 @@ def order_lines(orders: DataFrame, keys: Sequence[str] = tuple(LINE_FIELDS), str
 def latest_month(orders: DataFrame, date_col: str = "order_date") -> DataFrame:
     """Keep the rows in the calendar month of the greatest date in ``orders``.
 
-    The month start is one scalar subquery over the date column; the filter is
-    a range on the raw date so it can reach a month-partitioned scan.
+    The month start is found first (a scan of the date column alone) and
+    applied as a literal date range, which Parquet uses to skip row groups and
+    a month-partitioned table uses to skip whole folders.
     """
-    start = orders.agg(F.trunc(F.max(date_col), "month").alias("start"))
-    return orders.where(F.col(date_col) >= start.scalar())
+    start = orders.agg(F.trunc(F.max(date_col), "month")).first()[0]
+    if start is None:
+        return orders.where(F.lit(False))
+    return orders.where(F.col(date_col) >= F.lit(start))
 
 
 def latest_month_per_source(orders: DataFrame, date_col: str = "order_date",
                             source_col: str = "source") -> DataFrame:
     """Each source's 'latest month' found as the greatest month number and the
-    greatest year taken separately (a stale source can select a month it has no
-    rows in). The per-source bounds are one tiny row per source, broadcast."""
+    greatest year taken separately (a stale source can select a month it has
+    no rows in). The bounds are one row per source; each source's month then
+    becomes a literal date range that reaches the scan."""
     bounds = orders.groupBy(source_col).agg(
-        F.max(F.month(date_col)).alias("_m"), F.max(F.year(date_col)).alias("_y"))
-    kept = orders.join(
-        F.broadcast(bounds),
-        (orders[source_col] == bounds[source_col])
-        & (F.month(orders[date_col]) == bounds["_m"])
-        & (F.year(orders[date_col]) == bounds["_y"]),
-        "left_semi",
-    )
-    return kept
+        F.max(F.month(date_col)).alias("m"), F.max(F.year(date_col)).alias("y")).collect()
+    cond = F.lit(False)
+    for row in bounds:
+        if row["y"] is None:
+            continue
+        first = dt.date(row["y"], row["m"], 1)
+        after = dt.date(row["y"] + (row["m"] == 12), row["m"] % 12 + 1, 1)
+        cond = cond | ((F.col(source_col) == row[source_col])
+                       & (F.col(date_col) >= F.lit(first)) & (F.col(date_col) < F.lit(after)))
+    return orders.where(cond)
 
 
 def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from ..operators.metrics import (
     share_of_total, top_per_group,
 )
 from ..operators.calendar import month_index
+from ..operators.joins import checked_small_side
 from ..operators.orders import LINE_COLUMNS
 from ..sources.tables import read_portfolio
 from .common import CATALOG_CTE, LINES_CTE, catalog_ids, catalog_ids_of, lines_of, orders_of
@@ -142,7 +143,7 @@ def monthly_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_products_sold(spark: SparkSession, folder: str) -> DataFrame:
     """Products sold that the catalogue does not list, per month."""
     lines = _sold(lines_of(spark, folder, keys=("ProductID", "Revenue")))
-    unknown = lines.join(catalog_ids_of(spark, folder), "product_id", "left_anti")
+    unknown = lines.join(checked_small_side(catalog_ids_of(spark, folder)), "product_id", "left_anti")
     return unknown.groupBy("year", "month", "product_id").agg(
         F.count(F.lit(1)).alias("lines"), revenue_sum().alias("revenue"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from ..operators.joins import checked_small_side
 from ..operators.orders import STORED_COLUMNS
 from .files import CSV_HEADER, JSON_KEYS, valid_date, valid_integer
 
@@ -184,7 +185,7 @@ def land_order_files(spark: SparkSession, feed_files: DataFrame, landed: dict[st
         base_rows = base.select(F.lit(feed).alias("source"), "order_date", "zip", country.alias("country"),
                                 "order_id", "order_lines", "source_file", "loaded_at")
         mine = valid.where(F.col("feed") == feed)
-        replaced = mine.select(F.col("file_name").alias("source_file"))
+        replaced = checked_small_side(mine.select(F.col("file_name").alias("source_file")))
         new_rows = delivered_rows(mine).select(*LANDED_COLUMNS)
         result = base_rows.join(replaced, "source_file", "left_anti").unionByName(new_rows)
         month = F.trunc("order_date", "month").alias("month_start")
