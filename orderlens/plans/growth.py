@@ -199,13 +199,13 @@ SELECT year, month, country, growth,
 MONTHLY_YTD_GROWTH_LEADER_SQL = f"""WITH {COUNTRY_CALENDAR_CTE}
 SELECT g.year, g.month, g.country, g.growth AS ytd_growth FROM growth g
 WHERE g.growth = (SELECT max(growth) FROM growth g2 WHERE g2.year = g.year AND g2.month = g.month)
-ORDER BY g.year, g.month, g.country"""
+ORDER BY g.year, g.month, g.country NULLS FIRST"""
 
 MONTHLY_YTD_GROWTH_LEADER_REFERENCE_SQL = f"""WITH {RECORDED_YTD_CTE},
 mx AS (SELECT year, month, max(growth) AS m FROM rgrowth GROUP BY year, month)
 SELECT g.year, g.month, g.country, g.growth AS ytd_growth FROM rgrowth g
 JOIN mx ON g.year = mx.year AND g.month = mx.month AND g.growth = mx.m
-ORDER BY g.year, g.month, g.country"""
+ORDER BY g.year, g.month, g.country NULLS FIRST"""
 
 ROLLING_12M_REVENUE_BY_COUNTRY_SQL = f"""WITH {COUNTRY_CALENDAR_CTE}
 SELECT country, year, month, revenue,

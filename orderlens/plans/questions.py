@@ -135,7 +135,7 @@ c AS (SELECT year, country, sum(revenue) AS r FROM lines GROUP BY year, country)
 t AS (SELECT year, sum(r) AS total FROM c GROUP BY year)
 SELECT c.year, c.country,
        CASE WHEN t.total <> 0 THEN 100 * CAST(c.r AS DOUBLE) / CAST(t.total AS DOUBLE) END AS market_share
-FROM c JOIN t USING (year) ORDER BY c.year, c.country"""
+FROM c JOIN t USING (year) ORDER BY c.year, c.country NULLS FIRST"""
 
 MONTHLY_TOP_COUNTRY_PRODUCT_SQL = f"""WITH {LINES_CTE},
 f AS (SELECT * FROM lines WHERE country IS NOT NULL AND product_id IS NOT NULL AND revenue IS NOT NULL),

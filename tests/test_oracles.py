@@ -47,3 +47,14 @@ def test_matches_sql_on_small_tables(spark, small_dir, module, name):
 def test_matches_sql_on_odd_tables(spark, odd_dir, module, name):
     sql = getattr(module, name.upper() + "_SQL")
     assert_same_rows(getattr(module, name)(spark, odd_dir), odd_dir, sql)
+
+
+SORTED = [(questions, "country_market_share"), (questions, "monthly_portfolio_share"),
+          (questions, "monthly_portfolio_share_reference"), (growth, "monthly_ytd_growth_leader"),
+          (growth, "monthly_ytd_growth_leader_reference")]
+
+
+@pytest.mark.parametrize("module,name", SORTED, ids=[n for _, n in SORTED])
+def test_sorted_results_keep_their_order(spark, small_dir, module, name):
+    sql = getattr(module, name.upper() + "_SQL")
+    assert_same_rows(getattr(module, name)(spark, small_dir), small_dir, sql, ordered=True)
