@@ -107,12 +107,20 @@ def product_cumulative_revenue_share(spark: SparkSession, folder: str) -> DataFr
 
 
 def product_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Lifetime sales per product and whether the catalogue lists it."""
+    """Lifetime sales per product and whether the catalogue lists it.
+
+    Lines are summed per (product, country) first; the product totals and
+    the number of countries then come from those few rows, so counting
+    distinct countries needs no expansion of the lines.
+    """
     lines = _sold(lines_of(spark, folder, keys=("ProductID", "Units", "Revenue")))
-    summary = lines.groupBy("product_id").agg(
+    per_country = lines.groupBy("product_id", "country").agg(
         F.min("order_date").alias("first_sale"), F.max("order_date").alias("last_sale"),
-        F.count(F.lit(1)).alias("lines"), F.sum("units").cast("bigint").alias("units"),
-        revenue_sum().alias("revenue"), F.count_distinct("country").alias("countries"))
+        F.count(F.lit(1)).alias("lines"), F.sum("units").alias("units"), revenue_sum().alias("revenue"))
+    summary = per_country.groupBy("product_id").agg(
+        F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale"),
+        F.sum("lines").cast("bigint").alias("lines"), F.sum("units").cast("bigint").alias("units"),
+        revenue_sum().alias("revenue"), F.count("country").alias("countries"))
     flagged = flag_in(summary, catalog_ids_of(spark, folder), "product_id", "in_portfolio")
     return flagged.select("product_id", "first_sale", "last_sale", "lines", "units", "revenue", "countries",
                           "in_portfolio")

@@ -114,3 +114,14 @@ def read_orders_avro(spark: SparkSession, path: str) -> DataFrame:
 def write_orders_avro(df: DataFrame, path: str) -> None:
     """Write order rows as Avro files (replacing ``path``)."""
     df.write.mode("overwrite").format(AVRO_FORMAT).save(path)
+
+
+def read_portfolio_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a product catalogue delivered in any Spark file format (``parquet``,
+    ``csv`` with a header, ``json``, ...) as ``product_id int, product_name string``."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).schema("product_id string, product_name string")
+    raw = reader.load(path)
+    return raw.select(F.col("product_id").cast("int").alias("product_id"),
+                      F.col("product_name").cast("string").alias("product_name"))
