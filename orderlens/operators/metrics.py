@@ -109,22 +109,32 @@ def day_steps(daily: DataFrame, key: str, date_col: str) -> DataFrame:
                  .withColumn("gap_days", F.datediff(F.col(date_col), F.col("previous_date"))))
 
 
+#: Most rows one generator call emits for the repeats of one key and day.
+REPEAT_CHUNK = 4096
+
+
 def event_gaps(df: DataFrame, key: str, date_col: str) -> DataFrame:
     """Days since the key's previous event, for every event after its first.
 
     Equivalent to a lag over the key's events sorted by date, but computed on
     one row per key and day: the first event of a day follows the previous
     day with events; the other events of that day follow an event on the same
-    day (gap 0). No task ever holds all events of a hot key.
+    day (gap 0). No task ever holds all events of a hot key, and a day's
+    repeats are generated in chunks of ``REPEAT_CHUNK`` from one pass.
     """
     steps = day_steps(daily_counts(df, key, date_col), key, date_col)
-    first_of_day = steps.where(F.col("previous_date").isNotNull()).select(
-        key, date_col, "previous_date", "gap_days")
-    same_day = (steps.where(F.col("n") > 1)
-                     .select(key, date_col, F.explode(F.sequence(F.lit(2), F.col("n"))).alias("_i"))
-                     .select(key, date_col, F.col(date_col).alias("previous_date"),
-                             F.lit(0).alias("gap_days")))
-    return first_of_day.unionByName(same_day)
+    first = F.when(F.col("previous_date").isNull(), F.lit(1)).otherwise(F.lit(0))
+    last = F.col("n") - 1
+    chunks = (steps.where(F.col("previous_date").isNotNull() | (F.col("n") > 1))
+                   .withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor(last / REPEAT_CHUNK).cast("long")))))
+    lo = F.greatest(F.col("_c") * REPEAT_CHUNK, first)
+    hi = F.least(F.col("_c") * REPEAT_CHUNK + REPEAT_CHUNK - 1, last)
+    events = chunks.withColumn("_i", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))
+    is_first = F.col("_i") == 0
+    return events.select(
+        key, date_col,
+        F.when(is_first, F.col("previous_date")).otherwise(F.col(date_col)).alias("previous_date"),
+        F.when(is_first, F.col("gap_days")).otherwise(F.lit(0)).alias("gap_days"))
 
 
 def longest_gap(df: DataFrame, key: str, date_col: str, more_than: int = 2) -> DataFrame:

@@ -120,3 +120,10 @@ def test_portfolio_share_readings(spark, scratch_dir):
 def test_market_share_sums_to_100_per_year(spark, small_dir):
     shares = questions.country_market_share(spark, small_dir).groupBy("year").sum("market_share").collect()
     assert all(abs(r[1] - 100.0) < 1e-6 for r in shares)
+
+
+def test_sale_gaps_in_small_chunks_match_sql(spark, small_dir, monkeypatch):
+    from orderlens.operators import metrics
+    from support import assert_same_rows
+    monkeypatch.setattr(metrics, "REPEAT_CHUNK", 2)
+    assert_same_rows(products.product_sale_gaps(spark, small_dir), small_dir, products.PRODUCT_SALE_GAPS_SQL)
