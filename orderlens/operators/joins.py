@@ -21,11 +21,21 @@ from ..session import shared_dir
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def checked_small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` written once to the shared folder and read back, marked for
-    broadcast when it holds at most ``max_rows`` rows."""
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written to the shared folder and read back.
+
+    Used for an intermediate result that several branches of a plan read:
+    it is computed a single time, and the lineage is cut at a copy that
+    survives the loss of any executor.
+    """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/orderlens/small-sides/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/orderlens/intermediate/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    small = spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def checked_small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` materialized, marked for broadcast when it holds at most
+    ``max_rows`` rows (counted from the Parquet footers)."""
+    small = materialized(df)
     return F.broadcast(small) if small.count() <= max_rows else small

@@ -43,10 +43,10 @@ def approx_distinct_zips_per_country(spark: SparkSession, folder: str) -> DataFr
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median, 90th and 99th percentile order value per feed and year."""
-    facts = _order_facts(orders_of(spark, folder), "source", "order_date").where(F.col("value").isNotNull())
+    facts = _order_facts(orders_of(spark, folder), "source", "order_date")
     q = F.percentile_approx(F.col("value").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = facts.groupBy("source", F.year("order_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("orders"), q.alias("_q"))
+        F.count("value").alias("orders"), q.alias("_q")).where(F.col("orders") > 0)
     return out.select("source", "year", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                       F.col("_q")[2].alias("p99"))
 

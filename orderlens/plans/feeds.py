@@ -125,11 +125,17 @@ def feed_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def average_order_value_by_feed_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Average, smallest and largest order value per feed and year."""
-    facts = _order_facts(orders_of(spark, folder), "source", "order_date").where(F.col("value").isNotNull())
-    return facts.groupBy("source", F.year("order_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("orders"), F.avg(F.col("value").cast("double")).alias("avg_value"),
+    """Average, smallest and largest order value per feed and year.
+
+    Orders without any revenue have a null value; the aggregates skip nulls,
+    so no filter sits between the parse and the aggregate (a filter would be
+    pushed below the projection and parse the lines a second time).
+    """
+    facts = _order_facts(orders_of(spark, folder), "source", "order_date")
+    out = facts.groupBy("source", F.year("order_date").alias("year")).agg(
+        F.count("value").alias("orders"), F.avg(F.col("value").cast("double")).alias("avg_value"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    return out.where(F.col("orders") > 0)
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:

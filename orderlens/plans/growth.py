@@ -127,20 +127,29 @@ def country_missing_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_yoy_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's month against the same month a year earlier, for months
-    where either has lines."""
+    where either has lines.
+
+    Every monthly sum is sent twice, once as the current value of its month
+    and once as the prior value of the month a year later; one aggregate then
+    lines them up, including months that only have a prior.
+    """
     lines = lines_of(spark, folder, keys=("Revenue",)).where(F.col("country").isNotNull())
     zero = F.lit(0).cast("decimal(28,4)")
     monthly = (monthly_sums(lines, ["country"])
                .select("country", month_index(F.col("year"), F.col("month")).alias("_m"),
                        F.coalesce("revenue", zero).alias("revenue")))
-    shifted = monthly.select("country", (F.col("_m") + 12).alias("_m"), F.col("revenue").alias("prior_revenue"))
-    both = monthly.join(shifted, ["country", "_m"], "full")
-    return both.select(
+    none = F.lit(None).cast("decimal(28,4)")
+    both = monthly.select("country", F.explode(F.array(
+        F.struct(F.col("_m").alias("m"), F.col("revenue").alias("cur"), none.alias("prior")),
+        F.struct((F.col("_m") + 12).alias("m"), none.alias("cur"), F.col("revenue").alias("prior")))).alias("_e"))
+    paired = both.groupBy("country", F.col("_e.m").alias("_m")).agg(
+        F.sum("_e.cur").alias("revenue"), F.sum("_e.prior").alias("prior_revenue"))
+    return paired.select(
         "country",
         F.floor(F.col("_m") / 12).cast("int").alias("year"),
         (F.col("_m") % 12 + 1).cast("int").alias("month"),
-        F.coalesce("revenue", zero).alias("revenue"),
-        F.coalesce("prior_revenue", zero).alias("prior_revenue"),
+        F.coalesce("revenue", zero).cast("decimal(28,4)").alias("revenue"),
+        F.coalesce("prior_revenue", zero).cast("decimal(28,4)").alias("prior_revenue"),
     ).withColumn("growth", growth("revenue", "prior_revenue"))
 
 

@@ -139,13 +139,18 @@ def product_days_since_last_sale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct products sold per month, per country and over all countries ('ALL')."""
+    """Distinct products sold per month, per country and over all countries ('ALL').
+
+    Both levels come from one grouping-sets aggregate over the distinct
+    (month, country, product) rows.
+    """
     pairs = _sold(lines_of(spark, folder, keys=("ProductID",))).select(
         "year", "month", "country", "product_id").distinct()
-    per_country = pairs.groupBy("year", "month", "country").agg(F.count(F.lit(1)).alias("products"))
-    overall = pairs.groupBy("year", "month").agg(F.count_distinct("product_id").alias("products")).select(
-        "year", "month", F.lit("ALL").alias("country"), "products")
-    return per_country.unionByName(overall)
+    counts = pairs.groupingSets([["year", "month", "country"], ["year", "month"]], "year", "month", "country").agg(
+        F.count_distinct("product_id").alias("products"), F.grouping("country").alias("_all"))
+    return counts.select("year", "month",
+                         F.when(F.col("_all") == 1, F.lit("ALL")).otherwise(F.col("country")).alias("country"),
+                         "products")
 
 
 def unknown_products_sold(spark: SparkSession, folder: str) -> DataFrame:

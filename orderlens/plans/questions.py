@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators.metrics import (
     catalog_match_counts, flag_in, longest_gap, ratio, revenue_sum, share_of_total, top_per_group,
 )
+from ..operators.joins import materialized
 from ..operators.orders import latest_month, latest_month_per_source, order_lines
 from .common import CATALOG_CTE, LINES_CTE, catalog_ids_of, lines_of, orders_of
 
@@ -68,12 +69,15 @@ def monthly_top_country_product_reference(spark: SparkSession, folder: str) -> D
     """The script's joins: product maxima are matched without the country, over
     countries that won any month, so rows can repeat or cross countries."""
     lines = lines_of(spark, folder, keys=("ProductID", "Revenue"))
-    c = lines.groupBy("year", "month", "country").agg(revenue_sum().alias("s"))
+    # Every later step is a sum or maximum over this one product-level
+    # aggregate (bounded by months x countries x products); it is computed
+    # once and read by all of them.
+    pa = materialized(lines.groupBy("year", "month", "country", "product_id").agg(revenue_sum().alias("s")))
+    c = pa.groupBy("year", "month", "country").agg(F.sum("s").cast("decimal(28,4)").alias("s"))
     cmax = c.groupBy("year", "month").agg(F.max("s").alias("s"))
     w = c.join(cmax, ["year", "month", "s"]).select("year", "month", "country")
     winners = w.where(F.col("country").isNotNull()).select("country").distinct()
-    p = (lines.join(winners, "country", "left_semi")
-              .groupBy("year", "month", "country", "product_id").agg(revenue_sum().alias("s")))
+    p = pa.join(winners, "country", "left_semi")
     x = p.groupBy("year", "month", "country").agg(F.max("s").alias("s")).select("year", "month", "s")
     h = p.join(x, ["year", "month", "s"]).select("year", "month", "country", "product_id")
     return w.join(h, ["year", "month", "country"]).select("year", "month", "country", "product_id")
