@@ -15,11 +15,13 @@ partitions with the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from ..operators.joins import checked_small_side
+from ..operators.joins import checked_small_side, materialized
 from ..operators.orders import STORED_COLUMNS
 from .files import CSV_HEADER, JSON_KEYS, valid_date, valid_integer
 
@@ -49,14 +51,6 @@ def _lines_ok(text: Column) -> Column:
     return text.isNull() | (text == "") | F.json_array_length(text).isNotNull()
 
 
-def _record_checks(date: Column, order_id: Column, order_lines: Column) -> list[tuple[Column, str]]:
-    return [
-        (date.isNotNull() & valid_date(date), "Date is not yyyy-MM-dd"),
-        (order_id.isNotNull() & valid_integer(order_id), "OrderID is not an integer"),
-        (_lines_ok(order_lines), "OrderLines is not a JSON array"),
-    ]
-
-
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     """The reason of the first failing check, or null when all pass."""
     out = F.lit(None).cast("string")
@@ -150,31 +144,31 @@ def delivered_rows(deliveries: DataFrame) -> DataFrame:
         F.col("file_name").alias("source_file"), F.col("arrived_at").alias("loaded_at"))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def month_starts(df: DataFrame, col: str = "month_start") -> list:
+    """The distinct month starts of ``df`` (at most one per calendar month)."""
+    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
-def write_landed(result: DataFrame, changed_months: DataFrame, path: str) -> None:
-    """Write ``result`` partitioned by order month. A complete earlier table is
-    updated by overwriting only ``changed_months``; otherwise it is written whole."""
-    spark = result.sparkSession
-    rows = result.withColumn("month_start", F.trunc("order_date", "month"))
-    writer_mode = "static"
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        # At most one row per calendar month: small by construction.
-        rows = rows.join(F.broadcast(changed_months), "month_start", "left_semi")
-        writer_mode = "dynamic"
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", writer_mode)
-         .partitionBy("month_start").parquet(path))
+def in_months(date_col: str, months: list) -> Column:
+    """``date_col`` falls in one of ``months``, as date ranges Parquet can use
+    to skip row groups."""
+    cond = F.lit(False)
+    for start in months:
+        after = dt.date(start.year + (start.month == 12), start.month % 12 + 1, 1)
+        cond = cond | ((F.col(date_col) >= F.lit(start)) & (F.col(date_col) < F.lit(after)))
+    return cond
 
 
 def land_order_files(spark: SparkSession, feed_files: DataFrame, landed: dict[str, DataFrame], root: str) -> DataFrame:
     """Land the deliveries of ``feed_files`` on top of the ``landed`` feed
     tables (keyed by feed, ``csv`` and ``json``), writing ``<root>/orders_<feed>``
-    and ``<root>/quarantine``. Returns the landed rows of all feeds."""
+    and ``<root>/quarantine``. Returns the landed rows of all feeds.
+
+    When the tables were written completely before, only the months that gain
+    or lose rows are read and rewritten: the replaced files' months come from
+    a scan of two columns, and the month list (bounded by the calendar)
+    becomes date ranges on the scan and partition values on the write.
+    """
     checked = checked_deliveries(feed_files)
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "feed", "arrived_at", "reason")
     quarantine.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{root}/quarantine")
@@ -186,15 +180,28 @@ def land_order_files(spark: SparkSession, feed_files: DataFrame, landed: dict[st
                                 "order_id", "order_lines", "source_file", "loaded_at")
         mine = valid.where(F.col("feed") == feed)
         replaced = checked_small_side(mine.select(F.col("file_name").alias("source_file")))
-        new_rows = delivered_rows(mine).select(*LANDED_COLUMNS)
-        result = base_rows.join(replaced, "source_file", "left_anti").unionByName(new_rows)
-        month = F.trunc("order_date", "month").alias("month_start")
-        changed = (base_rows.join(replaced, "source_file", "left_semi").select(month)
-                   .unionByName(new_rows.select(month)).distinct())
+        new_rows = materialized(delivered_rows(mine).select(*LANDED_COLUMNS))
         path = f"{root}/orders_{feed}"
-        write_landed(result, changed, path)
+        writer_mode = "static"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            month = F.trunc("order_date", "month").alias("month_start")
+            months = month_starts(base_rows.join(replaced, "source_file", "left_semi").select(month)
+                                  .unionByName(new_rows.select(month)))
+            base_rows = base_rows.where(in_months("order_date", months))
+            writer_mode = "dynamic"
+        result = base_rows.join(replaced, "source_file", "left_anti").unionByName(new_rows)
+        (result.withColumn("month_start", F.trunc("order_date", "month"))
+               .write.mode("overwrite").option("partitionOverwriteMode", writer_mode)
+               .partitionBy("month_start").parquet(path))
         out.append(spark.read.schema(LANDED_SCHEMA).parquet(path).select(*LANDED_COLUMNS))
     result = out[0]
     for part in out[1:]:
         result = result.unionByName(part)
     return result
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.landing import LANDED_COLUMNS, LANDED_SCHEMA, checked_deliveries, delivered_rows, path_exists
+from ..operators.joins import checked_small_side, materialized
+from ..sources.landing import (
+    LANDED_COLUMNS, LANDED_SCHEMA, checked_deliveries, delivered_rows, month_starts, path_exists,
+)
 
 
 def initialize_landed(landed: dict[str, DataFrame], root: str) -> None:
@@ -33,7 +36,12 @@ def initialize_landed(landed: dict[str, DataFrame], root: str) -> None:
 
 
 def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, batch_id: int) -> None:
-    """Apply one batch of deliveries to the landed tables under ``root``."""
+    """Apply one batch of deliveries to the landed tables under ``root``.
+
+    Only the months that gain or lose rows are read (by partition value) and
+    rewritten; the replaced files' months and landing times come from the
+    ``source_file`` column alone, joined with the batch's file names.
+    """
     checked = checked_deliveries(deliveries)
     (checked.where(F.col("reason").isNotNull())
             .select("file_name", "feed", "arrived_at", "reason", F.lit(batch_id).alias("batch_id"))
@@ -44,19 +52,26 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, batc
                     .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
     for feed in ("csv", "json"):
         path = f"{root}/orders_{feed}"
-        current = spark.read.schema(LANDED_SCHEMA).parquet(path).select(*LANDED_COLUMNS, "month_start")
-        landed_at = current.groupBy(F.col("source_file").alias("file_name")).agg(
+        table = spark.read.schema(LANDED_SCHEMA).parquet(path)
+        batch_files = checked_small_side(
+            valid.where(F.col("feed") == feed).select(F.col("file_name").alias("source_file")))
+        landed_files = materialized(
+            table.select("source_file", "loaded_at", "month_start").join(batch_files, "source_file", "left_semi"))
+        landed_at = landed_files.groupBy(F.col("source_file").alias("file_name")).agg(
             F.max("loaded_at").alias("_landed"))
-        mine = (valid.where(F.col("feed") == feed).join(landed_at, "file_name", "left")
-                     .where(F.col("_landed").isNull() | (F.col("arrived_at") >= F.col("_landed"))))
-        replaced = mine.select(F.col("file_name").alias("source_file"))
+        mine = materialized(
+            valid.where(F.col("feed") == feed).join(landed_at, "file_name", "left")
+                 .where(F.col("_landed").isNull() | (F.col("arrived_at") >= F.col("_landed")))
+                 .drop("_landed"))
+        replaced = checked_small_side(mine.select(F.col("file_name").alias("source_file")))
         new_rows = delivered_rows(mine).select(*LANDED_COLUMNS).withColumn(
             "month_start", F.trunc("order_date", "month"))
-        changed = (current.join(replaced, "source_file", "left_semi").select("month_start")
-                   .unionByName(new_rows.select("month_start")).distinct())
-        # At most one row per calendar month: small by construction.
-        kept = (current.join(F.broadcast(changed), "month_start", "left_semi")
-                       .join(replaced, "source_file", "left_anti"))
+        months = month_starts(landed_files.join(replaced, "source_file", "left_semi").select("month_start")
+                              .unionByName(new_rows.select("month_start")))
+        if not months:
+            continue
+        kept = (table.where(F.col("month_start").isin(months))
+                     .join(replaced, "source_file", "left_anti"))
         staged = f"{root}/_staging/{feed}/batch_id={batch_id}"
         (kept.select(*LANDED_COLUMNS, "month_start").unionByName(new_rows)
              .write.mode("overwrite").option("partitionOverwriteMode", "static")
