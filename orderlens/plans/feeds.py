@@ -85,6 +85,18 @@ def zip_sales_per_order_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return m.withColumn("sales_per_order", ratio(F.col("revenue"), F.col("orders")))
 
 
+def zip_monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per order for every zip within each country and month.
+
+    The zip questions group zips without country; a zip shared by two
+    countries is a different place in each, so this keeps them apart.
+    """
+    lines = lines_of(spark, folder, keys=("Revenue",))
+    m = lines.groupBy("year", "month", "country", "zip").agg(
+        F.count_if(F.col("line_pos") == 0).alias("orders"), revenue_sum().alias("revenue"))
+    return m.withColumn("sales_per_order", ratio(F.col("revenue"), F.col("orders")))
+
+
 def top_zips_per_country_year(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` zips with the most revenue per country and year, ties kept."""
     lines = lines_of(spark, folder, keys=("Revenue",)).where(
@@ -294,6 +306,11 @@ SELECT year, month, zip, count(*) FILTER (WHERE line_pos = 0) AS orders, sum(rev
        CAST(sum(revenue) AS DOUBLE) / count(*) FILTER (WHERE line_pos = 0) AS sales_per_order
 FROM lines GROUP BY year, month, zip"""
 
+ZIP_MONTHLY_REVENUE_BY_COUNTRY_SQL = f"""WITH {LINES_CTE}
+SELECT year, month, country, zip, count(*) FILTER (WHERE line_pos = 0) AS orders, sum(revenue) AS revenue,
+       CAST(sum(revenue) AS DOUBLE) / count(*) FILTER (WHERE line_pos = 0) AS sales_per_order
+FROM lines GROUP BY year, month, country, zip"""
+
 TOP_ZIPS_PER_COUNTRY_YEAR_SQL = f"""WITH {LINES_CTE},
 z AS (SELECT country, year, zip, sum(revenue) AS revenue FROM lines
       WHERE country IS NOT NULL AND zip IS NOT NULL AND revenue IS NOT NULL GROUP BY country, year, zip),

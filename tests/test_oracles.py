@@ -28,7 +28,7 @@ CASES = [
     (products, "monthly_new_products"),
     (feeds, "unify_orders"), (feeds, "order_lines_table"), (feeds, "latest_month_orders"),
     (feeds, "latest_month_orders_reference"), (feeds, "monthly_order_metrics"),
-    (feeds, "zip_sales_per_order_monthly"), (feeds, "top_zips_per_country_year"),
+    (feeds, "zip_sales_per_order_monthly"), (feeds, "zip_monthly_revenue_by_country"), (feeds, "top_zips_per_country_year"),
     (feeds, "country_revenue_rank_monthly"), (feeds, "daily_revenue_by_country"), (feeds, "feed_monthly_totals"),
     (feeds, "average_order_value_by_feed_year"), (feeds, "basket_size_distribution"),
     (feeds, "feed_date_bounds"), (feeds, "duplicate_orders_report"), (feeds, "order_id_collisions"),
