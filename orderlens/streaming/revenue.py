@@ -1,12 +1,13 @@
 """Monthly revenue per country kept current from streams of landed order rows.
 
-The running totals live in Spark's state store under the query checkpoint.
-Each micro-batch emits the groups it changed, with their new totals, and
-writes them under its batch id; replaying a batch after a restart rewrites
-the same folder, so nothing is counted twice. The current table is, per
-group, the row of the latest batch. State holds one row per (year, month,
-country), bounded by the calendar, so no watermark is needed and rows that
-land long after their month still update it.
+The running totals live in Spark's state store under the query checkpoint;
+state holds one row per (year, month, country), bounded by the calendar, so
+no watermark is needed and rows that land long after their month still
+update it. Each micro-batch emits the groups it changed with their new
+totals. Those are written under the batch id, then merged into the result
+table: the changed months are rebuilt from the table's other groups plus the
+new totals, staged under the batch id and swapped in by partition. A batch
+replayed after a restart recomputes the same totals and writes the same rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.lines import REVENUE_SUM_TYPE
 from ..operators.orders import order_lines, unify_orders
+from ..sources.landing import path_exists
 
 
 def feed_streams(spark: SparkSession, sources: dict[str, str], schemas: dict) -> dict[str, DataFrame]:
@@ -25,17 +27,49 @@ def feed_streams(spark: SparkSession, sources: dict[str, str], schemas: dict) ->
             for feed, path in sources.items()}
 
 
-def start_monthly_country_revenue(feeds: dict[str, DataFrame], table_path: str, checkpoint: str,
+RESULT_SCHEMA = "country string, lines bigint, revenue decimal(28,4), year int, month int"
+CHANGES_SCHEMA = "year int, month int, country string, lines bigint, revenue decimal(28,4), batch_id bigint"
+
+
+def merge_changes(spark: SparkSession, changes: DataFrame, root: str, batch_id: int) -> None:
+    """Merge one batch's changed groups into ``<root>/table``."""
+    table = f"{root}/table"
+    months = [(r["year"], r["month"]) for r in changes.select("year", "month").distinct().collect()]
+    if not months:
+        return
+    rows = changes.select("year", "month", "country", "lines", "revenue")
+    # The table is only ever written by partition swaps, which leave no
+    # success marker at its root, so its folder is what tells it exists.
+    if path_exists(spark, table):
+        in_months = F.lit(False)
+        for year, month in months:
+            in_months = in_months | ((F.col("year") == year) & (F.col("month") == month))
+        current = spark.read.schema(RESULT_SCHEMA).parquet(table).where(in_months)
+        keys = rows.select(F.col("year").alias("_y"), F.col("month").alias("_m"), F.col("country").alias("_c"))
+        kept = current.join(keys, (current.year == keys._y) & (current.month == keys._m)
+                            & current.country.eqNullSafe(keys._c), "left_anti")
+        rows = kept.select("year", "month", "country", "lines", "revenue").unionByName(rows)
+    staged = f"{root}/_staging/batch_id={batch_id}"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(staged)
+    (spark.read.schema(RESULT_SCHEMA).parquet(staged)
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("year", "month").parquet(table))
+
+
+def start_monthly_country_revenue(feeds: dict[str, DataFrame], root: str, checkpoint: str,
                                   trigger: dict | None = None) -> StreamingQuery:
-    """Start the query that keeps ``table_path`` current."""
+    """Start the query that keeps ``<root>/table`` current."""
+    spark = next(iter(feeds.values())).sparkSession
     lines = order_lines(unify_orders(feeds), keys=("Revenue",))
     totals = lines.groupBy("year", "month", "country").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast(REVENUE_SUM_TYPE).alias("revenue"))
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        (changed.withColumn("batch_id", F.lit(batch_id))
+        (changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").parquet(table_path))
+                .partitionBy("batch_id").parquet(f"{root}/changes"))
+        changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{root}/changes").where(F.col("batch_id") == batch_id)
+        merge_changes(spark, changes, root, batch_id)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint))
@@ -43,10 +77,7 @@ def start_monthly_country_revenue(feeds: dict[str, DataFrame], table_path: str,
     return writer.start()
 
 
-def read_monthly_country_revenue(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current table: per group, the totals of the latest batch."""
-    changes = spark.read.schema(
-        "year int, month int, country string, lines bigint, revenue decimal(28,4), batch_id bigint").parquet(table_path)
-    latest = changes.groupBy("year", "month", "country").agg(
-        F.max_by(F.struct("lines", "revenue"), "batch_id").alias("_t"))
-    return latest.select("year", "month", "country", "_t.lines", "_t.revenue")
+def read_monthly_country_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The current result table."""
+    return spark.read.schema(RESULT_SCHEMA).parquet(f"{root}/table").select(
+        "year", "month", "country", "lines", "revenue")
