@@ -233,7 +233,9 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and order month: rows, rows landed over 30 days late, and the
     longest delay."""
     rows = stored_rows(read_feeds(spark, folder))
-    delay = F.datediff(F.to_date("loaded_at"), F.col("order_date"))
+    # Whole UTC days since the epoch, whatever the session time zone.
+    landed_day = F.floor(F.unix_seconds("loaded_at") / 86400)
+    delay = (landed_day - F.unix_date("order_date")).cast("int")
     return rows.groupBy("source", F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(delay > 30).alias("late_rows"),
         F.max(delay).alias("max_delay_days"))
