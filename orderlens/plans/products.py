@@ -17,7 +17,8 @@ from ..operators.metrics import (
 from ..operators.calendar import month_index
 from ..operators.joins import checked_small_side
 from ..operators.orders import LINE_COLUMNS
-from ..sources.tables import read_portfolio
+from ..sources.files import read_portfolio_files
+from ..sources.tables import PORTFOLIO_TABLE, read_portfolio, table_path
 from .common import CATALOG_CTE, LINES_CTE, catalog_ids_of, lines_of, orders_of
 
 
@@ -25,6 +26,11 @@ def _sold(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("product_id").isNotNull())
 
 
+def scan_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """The product catalogue as delivered: ``product_id, product_name``."""
+    return read_portfolio_files(spark, table_path(folder, PORTFOLIO_TABLE), "parquet")
+
+
 def portfolio_products(spark: SparkSession, folder: str) -> DataFrame:
     """The set of product ids that exist in the catalogue."""
     return catalog_ids_of(spark, folder)
@@ -180,6 +186,8 @@ def monthly_new_products(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("new_products"), revenue_sum().alias("new_revenue"))
 
 
+SCAN_PORTFOLIO_SQL = "SELECT product_id, product_name FROM product_portfolio"
+
 PORTFOLIO_PRODUCTS_SQL = f"WITH {CATALOG_CTE} SELECT product_id FROM catalog"
 
 PRODUCT_SHARE_OF_COUNTRY_REVENUE_SQL = f"""WITH {LINES_CTE},

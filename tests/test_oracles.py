@@ -18,7 +18,7 @@ CASES = [
     (growth, "country_ytd_growth_reference"), (growth, "country_ytd_growth_ranking"),
     (growth, "rolling_12m_revenue_by_country"), (growth, "country_missing_months"),
     (growth, "country_yoy_monthly_growth"), (growth, "country_yearly_revenue"),
-    (products, "portfolio_products"), (products, "product_share_of_country_revenue"),
+    (products, "portfolio_products"), (products, "scan_portfolio"), (products, "product_share_of_country_revenue"),
     (products, "monthly_top_product_per_country"), (products, "monthly_catalog_match_counts"),
     (products, "monthly_country_portfolio_share"), (products, "frequent_product_lines"),
     (products, "product_sale_gaps"), (products, "product_monthly_revenue"), (products, "top_products_per_year"),
