@@ -169,10 +169,11 @@ def land_order_files(spark: SparkSession, feed_files: DataFrame, landed: dict[st
     a scan of two columns, and the month list (bounded by the calendar)
     becomes date ranges on the scan and partition values on the write.
     """
-    checked = checked_deliveries(feed_files)
+    # Parsed and checked once; the quarantine and both feeds read this copy.
+    checked = materialized(checked_deliveries(feed_files))
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "feed", "arrived_at", "reason")
     quarantine.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{root}/quarantine")
-    valid = counted_deliveries(checked).where(F.col("reason").isNull())
+    valid = materialized(counted_deliveries(checked).where(F.col("reason").isNull()))
     out = []
     for feed, base in landed.items():
         country = F.col("country") if "country" in base.columns else F.lit(None).cast("string")

@@ -42,14 +42,14 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, batc
     rewritten; the replaced files' months and landing times come from the
     ``source_file`` column alone, joined with the batch's file names.
     """
-    checked = checked_deliveries(deliveries)
+    checked = materialized(checked_deliveries(deliveries))
     (checked.where(F.col("reason").isNotNull())
             .select("file_name", "feed", "arrived_at", "reason", F.lit(batch_id).alias("batch_id"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(f"{root}/quarantine"))
     w = Window.partitionBy("file_name").orderBy(F.col("arrived_at").desc())
-    valid = (checked.where(F.col("reason").isNull())
-                    .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
+    valid = materialized(checked.where(F.col("reason").isNull())
+                         .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
     for feed in ("csv", "json"):
         path = f"{root}/orders_{feed}"
         table = spark.read.schema(LANDED_SCHEMA).parquet(path)
