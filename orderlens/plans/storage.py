@@ -117,7 +117,7 @@ def refresh_monthly_country_revenue(spark: SparkSession, feeds: dict[str, DataFr
                                     state_path: str, until=None) -> DataFrame:
     """Merge the rows landed since the last run into the stored table.
 
-    Rows with ``loaded_at`` after the recorded high-water mark (and not after
+    Rows with ``loaded_at`` from the recorded high-water mark on (and not after
     ``until``, when given) mark the (year, month) partitions they touch. Those
     months are recomputed from all lines (late rows update their old month)
     and overwrite only their own partitions; other months keep their rows.
@@ -129,7 +129,10 @@ def refresh_monthly_country_revenue(spark: SparkSession, feeds: dict[str, DataFr
     if until is not None:
         orders = orders.where(F.col("loaded_at") <= F.lit(until))
     mark = read_high_water_mark(spark, state_path)
-    new = orders if mark is None else orders.where(F.col("loaded_at") > F.lit(mark))
+    # Rows at the mark itself are taken again: a file landed in the same
+    # instant as the last run's newest row is not missed, and recomputing a
+    # month twice gives the same totals.
+    new = orders if mark is None else orders.where(F.col("loaded_at") >= F.lit(mark))
     touched = new.select(F.year("order_date").alias("year"), F.month("order_date").alias("month")).distinct()
     # At most one row per calendar month of the data: small by construction.
     lines = order_lines(orders, keys=("Revenue",)).join(F.broadcast(touched), ["year", "month"], "left_semi")
