@@ -4,14 +4,17 @@ Each micro-batch of deliveries is validated like the batch landing. For
 every file name, the latest valid delivery of the batch replaces that file's
 rows in the landed tables (a delivery older than the rows already landed for
 its file is ignored); invalid deliveries go to the quarantine table under
-the batch id. Only the order months that gain or lose rows are rewritten:
-their new content is staged under the batch id first and then swapped in,
-so a batch replayed after a restart recomputes and writes the same rows.
+the batch id. A small manifest (file name -> order months, landing time),
+bucketed by file name, tells which months a re-delivered file touches without
+scanning the landed tables. Only the order months that gain or lose rows are
+rewritten: their new content is staged under the batch id first and then
+swapped in, so a batch replayed after a restart recomputes and writes the
+same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,8 +24,37 @@ from ..sources.landing import (
 )
 
 
+#: Buckets of the file manifest: a batch reads and rewrites only the buckets
+#: of the file names it delivers.
+MANIFEST_BUCKETS = 256
+
+#: One row per landed file and order month, with the file's landing time.
+MANIFEST_SCHEMA = "source_file string, month_start date, loaded_at timestamp, bucket int"
+
+
+def _bucket(col: Column) -> Column:
+    return F.pmod(F.xxhash64(col), F.lit(MANIFEST_BUCKETS)).cast("int")
+
+
+def file_months(rows: DataFrame) -> DataFrame:
+    """Manifest rows of landed ``rows``: per file and order month, the latest
+    landing time and the file's bucket."""
+    return (rows.groupBy("source_file", F.trunc("order_date", "month").alias("month_start"))
+                .agg(F.max("loaded_at").alias("loaded_at"))
+                .withColumn("bucket", _bucket(F.col("source_file"))))
+
+
+def _swap_in(spark: SparkSession, rows: DataFrame, staged: str, path: str, schema: str, by: str) -> None:
+    """Stage ``rows`` under ``staged``, then overwrite their partitions of ``path``."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(staged)
+    (spark.read.schema(schema).parquet(staged)
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
+
+
 def initialize_landed(landed: dict[str, DataFrame], root: str) -> None:
-    """Write the starting tables once (skipped when already complete)."""
+    """Write the starting tables and their file manifests once (skipped when
+    the table is complete; the manifest is written first, so a complete table
+    always has one)."""
     for feed, base in landed.items():
         path = f"{root}/orders_{feed}"
         if path_exists(base.sparkSession, f"{path}/_SUCCESS"):
@@ -30,6 +62,8 @@ def initialize_landed(landed: dict[str, DataFrame], root: str) -> None:
         country = F.col("country") if "country" in base.columns else F.lit(None).cast("string")
         rows = base.select(F.lit(feed).alias("source"), "order_date", "zip", country.alias("country"),
                            "order_id", "order_lines", "source_file", "loaded_at")
+        (file_months(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+                          .partitionBy("bucket").parquet(f"{root}/files_{feed}"))
         (rows.withColumn("month_start", F.trunc("order_date", "month"))
              .write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy("month_start").parquet(path))
@@ -38,9 +72,10 @@ def initialize_landed(landed: dict[str, DataFrame], root: str) -> None:
 def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, batch_id: int) -> None:
     """Apply one batch of deliveries to the landed tables under ``root``.
 
-    Only the months that gain or lose rows are read (by partition value) and
-    rewritten; the replaced files' months and landing times come from the
-    ``source_file`` column alone, joined with the batch's file names.
+    The months and landing times of the delivered files come from the file
+    manifest, reading only the buckets of those file names. Only the months
+    that gain or lose rows are read (by partition value) and rewritten, and
+    only the touched manifest buckets are rewritten after them.
     """
     checked = materialized(checked_deliveries(deliveries))
     (checked.where(F.col("reason").isNotNull())
@@ -51,34 +86,34 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, batc
     valid = materialized(checked.where(F.col("reason").isNull())
                          .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
     for feed in ("csv", "json"):
-        path = f"{root}/orders_{feed}"
-        table = spark.read.schema(LANDED_SCHEMA).parquet(path)
-        batch_files = checked_small_side(
-            valid.where(F.col("feed") == feed).select(F.col("file_name").alias("source_file")))
-        landed_files = materialized(
-            table.select("source_file", "loaded_at", "month_start").join(batch_files, "source_file", "left_semi"))
+        path, manifest_path = f"{root}/orders_{feed}", f"{root}/files_{feed}"
+        batch = valid.where(F.col("feed") == feed)
+        # At most one value per bucket: bounded by MANIFEST_BUCKETS.
+        buckets = sorted(r[0] for r in batch.select(_bucket(F.col("file_name"))).distinct().collect())
+        if not buckets:
+            continue
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).where(F.col("bucket").isin(buckets))
+        batch_files = checked_small_side(batch.select(F.col("file_name").alias("source_file")))
+        landed_files = materialized(manifest.join(batch_files, "source_file", "left_semi"))
         landed_at = landed_files.groupBy(F.col("source_file").alias("file_name")).agg(
             F.max("loaded_at").alias("_landed"))
         mine = materialized(
-            valid.where(F.col("feed") == feed).join(landed_at, "file_name", "left")
+            batch.join(landed_at, "file_name", "left")
                  .where(F.col("_landed").isNull() | (F.col("arrived_at") >= F.col("_landed")))
                  .drop("_landed"))
         replaced = checked_small_side(mine.select(F.col("file_name").alias("source_file")))
-        new_rows = delivered_rows(mine).select(*LANDED_COLUMNS).withColumn(
-            "month_start", F.trunc("order_date", "month"))
+        new_rows = materialized(delivered_rows(mine).select(*LANDED_COLUMNS).withColumn(
+            "month_start", F.trunc("order_date", "month")))
         months = month_starts(landed_files.join(replaced, "source_file", "left_semi").select("month_start")
                               .unionByName(new_rows.select("month_start")))
-        if not months:
-            continue
-        kept = (table.where(F.col("month_start").isin(months))
-                     .join(replaced, "source_file", "left_anti"))
-        staged = f"{root}/_staging/{feed}/batch_id={batch_id}"
-        (kept.select(*LANDED_COLUMNS, "month_start").unionByName(new_rows)
-             .write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy("month_start").parquet(staged))
-        (spark.read.schema(LANDED_SCHEMA).parquet(staged).select(*LANDED_COLUMNS, "month_start")
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("month_start").parquet(path))
+        if months:
+            table = spark.read.schema(LANDED_SCHEMA).parquet(path)
+            kept = table.where(F.col("month_start").isin(months)).join(replaced, "source_file", "left_anti")
+            _swap_in(spark, kept.select(*LANDED_COLUMNS, "month_start").unionByName(new_rows),
+                     f"{root}/_staging/{feed}/batch_id={batch_id}", path, LANDED_SCHEMA, "month_start")
+        entries = manifest.join(replaced, "source_file", "left_anti").unionByName(file_months(new_rows))
+        _swap_in(spark, entries, f"{root}/_staging/files_{feed}/batch_id={batch_id}", manifest_path,
+                 MANIFEST_SCHEMA, "bucket")
 
 
 def start_land_order_files(feed_files: DataFrame, landed: dict[str, DataFrame], root: str, checkpoint: str,
