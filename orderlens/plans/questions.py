@@ -1,7 +1,7 @@
 """The five core sales questions (best zip per order, market share, top country
 and product, portfolio share, longest sales gap), each in the form the question
-asks for and, where the original script computes something else, in the
-script's form as a ``*_reference`` job."""
+asks for and, where the legacy SQL reports compute something else, in that
+legacy form as a ``*_reference`` job so existing reports can be reproduced."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def top_zip_sales_per_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_zip_sales_per_order_reference(spark: SparkSession, folder: str) -> DataFrame:
-    """The script's reading: each feed's own 'latest month' (greatest month and
+    """The legacy reading: each feed's own 'latest month' (greatest month and
     greatest year taken separately), revenue divided by lines."""
     recent = latest_month_per_source(orders_of(spark, folder))
     return best_zip_per_order(order_lines(recent, keys=("Revenue",)), per="line")
@@ -66,7 +66,7 @@ def monthly_top_country_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_top_country_product_reference(spark: SparkSession, folder: str) -> DataFrame:
-    """The script's joins: product maxima are matched without the country, over
+    """The legacy joins: product maxima are matched without the country, over
     countries that won any month, so rows can repeat or cross countries."""
     lines = lines_of(spark, folder, keys=("ProductID", "Revenue"))
     # Every later step is a sum or maximum over this one product-level
@@ -102,7 +102,7 @@ def monthly_portfolio_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_portfolio_share_reference(spark: SparkSession, folder: str) -> DataFrame:
-    """The script's integer division: 1.0 when every product sold (a null id
+    """The legacy integer division: 1.0 when every product sold (a null id
     counting as one unknown product) is in the catalogue, else 0.0."""
     lines = lines_of(spark, folder, keys=("ProductID",))
     sold = lines.select("year", "month", "product_id").distinct()
