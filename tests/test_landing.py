@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import duckdb
+import pytest
 
 from orderlens.plans.landing import land_order_files
 from orderlens.sources.landing import land_order_files as land
@@ -112,11 +113,13 @@ def _spark_rows(df):
                     r.loaded_at.replace(tzinfo=None)) for r in df.collect())
 
 
-def test_landing_matches_brute_force_and_reruns(spark, small_dir):
-    want = brute_force_landing(small_dir)
-    first = _spark_rows(land_order_files(spark, small_dir))
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_landing_matches_brute_force_and_reruns(spark, data_root, which):
+    folder = os.path.join(data_root, which)
+    want = brute_force_landing(folder)
+    first = _spark_rows(land_order_files(spark, folder))
     assert first == want
-    assert _spark_rows(land_order_files(spark, small_dir)) == want
+    assert _spark_rows(land_order_files(spark, folder)) == want
 
 
 def test_hand_made_deliveries(spark, scratch_dir):
