@@ -30,7 +30,15 @@ REVENUE_SCHEMA = (
 
 
 def write_table(df: DataFrame, path: str, partition_by=(), name: str | None = None) -> None:
-    """Replace the table at ``path`` with ``df``; register it as ``name``."""
+    """Replace the table at ``path`` with ``df``; register it as ``name``.
+
+    A partitioned table is first rebalanced on its partition columns:
+    adaptive execution then cuts each partition value (a hot month included)
+    into tasks of the advisory size, so every folder gets a few well-sized
+    files instead of one small file per input task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

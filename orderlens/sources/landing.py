@@ -191,7 +191,7 @@ def land_order_files(spark: SparkSession, feed_files: DataFrame, landed: dict[st
             base_rows = base_rows.where(in_months("order_date", months))
             writer_mode = "dynamic"
         result = base_rows.join(replaced, "source_file", "left_anti").unionByName(new_rows)
-        (result.withColumn("month_start", F.trunc("order_date", "month"))
+        (result.withColumn("month_start", F.trunc("order_date", "month")).hint("rebalance", "month_start")
                .write.mode("overwrite").option("partitionOverwriteMode", writer_mode)
                .partitionBy("month_start").parquet(path))
         out.append(spark.read.schema(LANDED_SCHEMA).parquet(path).select(*LANDED_COLUMNS))

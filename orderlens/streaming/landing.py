@@ -46,7 +46,8 @@ def file_months(rows: DataFrame) -> DataFrame:
 
 def _swap_in(spark: SparkSession, rows: DataFrame, staged: str, path: str, schema: str, by: str) -> None:
     """Stage ``rows`` under ``staged``, then overwrite their partitions of ``path``."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(staged)
+    (rows.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(by).parquet(staged))
     (spark.read.schema(schema).parquet(staged)
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
 
@@ -64,7 +65,7 @@ def initialize_landed(landed: dict[str, DataFrame], root: str) -> None:
                            "order_id", "order_lines", "source_file", "loaded_at")
         (file_months(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
                           .partitionBy("bucket").parquet(f"{root}/files_{feed}"))
-        (rows.withColumn("month_start", F.trunc("order_date", "month"))
+        (rows.withColumn("month_start", F.trunc("order_date", "month")).hint("rebalance", "month_start")
              .write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy("month_start").parquet(path))
 
