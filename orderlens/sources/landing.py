@@ -184,13 +184,18 @@ def land_order_files(spark: SparkSession, feed_files: DataFrame, landed: dict[st
         new_rows = materialized(delivered_rows(mine).select(*LANDED_COLUMNS))
         path = f"{root}/orders_{feed}"
         writer_mode = "static"
+        result = base_rows.join(replaced, "source_file", "left_anti").unionByName(new_rows)
         if path_exists(spark, f"{path}/_SUCCESS"):
             month = F.trunc("order_date", "month").alias("month_start")
             months = month_starts(base_rows.join(replaced, "source_file", "left_semi").select(month)
                                   .unionByName(new_rows.select(month)))
-            base_rows = base_rows.where(in_months("order_date", months))
-            writer_mode = "dynamic"
-        result = base_rows.join(replaced, "source_file", "left_anti").unionByName(new_rows)
+            changed = (base_rows.where(in_months("order_date", months))
+                                .join(replaced, "source_file", "left_anti").unionByName(new_rows))
+            # A month left without rows cannot be emptied by a partition swap;
+            # then the whole table is rewritten instead (rare: a re-delivery
+            # that removes the last orders of a month).
+            if len(month_starts(changed.select(month))) == len(months):
+                result, writer_mode = changed, "dynamic"
         (result.withColumn("month_start", F.trunc("order_date", "month")).hint("rebalance", "month_start")
                .write.mode("overwrite").option("partitionOverwriteMode", writer_mode)
                .partitionBy("month_start").parquet(path))

@@ -110,8 +110,19 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, batc
         if months:
             table = spark.read.schema(LANDED_SCHEMA).parquet(path)
             kept = table.where(F.col("month_start").isin(months)).join(replaced, "source_file", "left_anti")
-            _swap_in(spark, kept.select(*LANDED_COLUMNS, "month_start").unionByName(new_rows),
-                     f"{root}/_staging/{feed}/batch_id={batch_id}", path, LANDED_SCHEMA, "month_start")
+            rows = materialized(kept.select(*LANDED_COLUMNS, "month_start").unionByName(new_rows))
+            if len(month_starts(rows)) == len(months):
+                _swap_in(spark, rows, f"{root}/_staging/{feed}/batch_id={batch_id}", path, LANDED_SCHEMA,
+                         "month_start")
+            else:
+                # A month left without rows cannot be emptied by a partition
+                # swap: stage the whole table and replace it (rare).
+                whole = table.where(~F.col("month_start").isin(months)).unionByName(rows)
+                staged = f"{root}/_staging/{feed}/batch_id={batch_id}-whole"
+                (whole.hint("rebalance", "month_start").write.mode("overwrite")
+                      .option("partitionOverwriteMode", "static").partitionBy("month_start").parquet(staged))
+                (spark.read.schema(LANDED_SCHEMA).parquet(staged).write.mode("overwrite")
+                      .option("partitionOverwriteMode", "static").partitionBy("month_start").parquet(path))
         entries = manifest.join(replaced, "source_file", "left_anti").unionByName(file_months(new_rows))
         _swap_in(spark, entries, f"{root}/_staging/files_{feed}/batch_id={batch_id}", manifest_path,
                  MANIFEST_SCHEMA, "bucket")

@@ -160,3 +160,23 @@ def test_hand_made_deliveries(spark, scratch_dir):
     ]
     quarantine = spark.read.parquet(os.path.join(scratch_dir, "landing", "quarantine"))
     assert sorted(r.file_name for r in quarantine.collect()) == ["b.csv", "c.csv"]
+
+
+def test_redelivery_that_empties_a_month(spark, scratch_dir):
+    # Made-up deliveries: the only file of October 2023 is re-delivered empty.
+    t0 = dt.datetime(2023, 11, 5, 8, 0, 0)
+    base_csv = spark.createDataFrame(
+        [(dt.date(2023, 10, 3), "1", "Peru", 1, "[]", "gone.csv", t0),
+         (dt.date(2023, 11, 2), "2", "Peru", 2, "[]", "kept.csv", t0)],
+        "order_date date, zip string, country string, order_id bigint, order_lines string, "
+        "source_file string, loaded_at timestamp")
+    base_json = spark.createDataFrame(
+        [], "order_date date, zip string, order_id bigint, order_lines string, source_file string, loaded_at timestamp")
+    schema = "file_name string, feed string, arrived_at timestamp, content string"
+    root = os.path.join(scratch_dir, "landing")
+    first = land(spark, spark.createDataFrame([], schema), {"csv": base_csv, "json": base_json}, root)
+    assert sorted(r.source_file for r in first.collect()) == ["gone.csv", "kept.csv"]
+    emptied = spark.createDataFrame(
+        [("gone.csv", "csv", dt.datetime(2023, 12, 1), "Date,Zip,Country,OrderID,OrderLines\r\n")], schema)
+    second = land(spark, emptied, {"csv": base_csv, "json": base_json}, root)
+    assert sorted(r.source_file for r in second.collect()) == ["kept.csv"]
