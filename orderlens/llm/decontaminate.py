@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import materialized
 from ..sources.tables import read_table
-from .words import ALPHANUMERIC, hash_words, shingle_hashes, text_slices, within_texts
+from .words import ALPHANUMERIC, find_in, hash_words, shingle_hashes, text_slices, within_texts
 
 #: Words in a window. An item of fewer words is one window.
 WINDOW = 13
@@ -91,12 +91,6 @@ def read_block(path: str) -> dict[int, tuple[np.ndarray, np.ndarray, pa.Array]]:
     return block
 
 
-def find_in(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which of ``values`` are among ``sorted_values``."""
-    at = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
-    return sorted_values[at] == values
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, words_per_hit: int = WORDS_PER_HIT) -> DataFrame:
     """Per document: its id, ``n_words``, ``n_hit`` (words inside a benchmark
     window), ``items`` (sorted ids of the items with windows in it) and

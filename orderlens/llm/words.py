@@ -126,3 +126,11 @@ def within_texts(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(counts)), counts)
     before = np.cumsum(counts) - counts
     return np.arange(counts.sum()) - before[text] + first[:-1][text], text
+
+
+def find_in(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are among ``sorted_values``."""
+    if not len(sorted_values):
+        return np.zeros(len(values), dtype=bool)
+    at = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
+    return sorted_values[at] == values
