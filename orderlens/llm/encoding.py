@@ -12,9 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Pieces whose ids are remembered at most, per Python worker.
-REMEMBERED_PIECES = 1_000_000
-#: Characters of text whose pieces are looked up together.
-LOOKUP_CHARACTERS = 500_000
+REMEMBERED_PIECES = 1_500_000
 
 #: Texts of these characters, once in lower case, are cut by ``PIECES`` exactly as
 #: the word vocabulary cuts them; other texts go through the tokenizer whole.
@@ -30,6 +28,29 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class Signs(dict):
+    """How the vocabulary spells each character, learnt when first met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(code)))
+        return self[code]
+
+
+class Pieces(dict):
+    """The ids of each piece as little-endian 32-bit integers, learnt likewise."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize, self.signs = tokenizer.model.tokenize, Signs(tokenizer)
+
+    def __missing__(self, piece: str) -> bytes:
+        form = piece if piece.isascii() else piece.translate(self.signs)
+        self[piece] = found = array("I", [token.id for token in self.tokenize(form)]).tobytes()
+        return found
+
+
 class WordEncoder:
     """Encodes texts in pieces and remembers the ids of each distinct piece.
 
@@ -41,41 +62,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = re.compile("|".join(
             re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        tokenize = self.tokenizer.model.tokenize
-        for piece in pieces:
-            form = piece if piece.isascii() else "".join(
-                cut for cut, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece))
-            self.known[piece] = array("I", [token.id for token in tokenize(form)]).tobytes()
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text (null: none) as little-endian 32-bit integers."""
-        at = 0
-        while at < len(texts):
-            cut, size = [], 0
-            while at < len(texts) and size < LOOKUP_CHARACTERS:
-                text = texts[at] or ""
-                lower = text.lower()
-                if PLAIN.fullmatch(lower) and not self.special.search(text):
-                    cut.append(PIECES.findall(lower))
-                else:
-                    ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                    cut.append(array("I", ids).tobytes())
-                size += len(text)
-                at += 1
-            pieces = set().union(*(part for part in cut if isinstance(part, list)))
-            new = pieces - self.known.keys()
-            if len(self.known) + len(new) > REMEMBERED_PIECES:
-                self.known, new = {}, pieces
-            self._learn(list(new))
-            for part in cut:
-                yield b"".join(map(self.known.__getitem__, part)) if isinstance(part, list) else part
+        self.known = Pieces(self.tokenizer)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text (null: none) as little-endian 32-bit integers."""
+        text = text or ""
+        lower = text.lower()
+        if not PLAIN.fullmatch(lower) or self.special.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, PIECES.findall(lower)))
 
     def encode_column(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
         """The ids of each text of a column, followed by ``end_id``."""
         end = np.array([end_id], dtype="<u4").tobytes()
         for at in range(0, len(texts), 256):
-            for ids in self.encode(texts.slice(at, 256).to_pylist()):
-                yield ids + end
+            for text in texts.slice(at, 256).to_pylist():
+                yield self.encode(text) + end
