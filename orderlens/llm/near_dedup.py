@@ -229,14 +229,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     Documents are linked when their sets share at least ``percent`` percent of
     their union. Words stand between ASCII white space and ignore the case of
     A-Z. Null, empty and blank texts have no shingles and are linked with
-    nothing. Repeated rows share their result; ids must not be null.
+    nothing. Repeated rows share their result. Rows without an id are kept and
+    linked with nothing.
     """
     threshold = percent / 100
     bands = bands_for(threshold)
     tolerance = 5 * math.sqrt(threshold * (1 - threshold) / (bands * BAND_ROWS))
     drawn = materialized(sketches(docs, shingle, bands))
     sets = ["set1", "set2", "n_shingles"]
-    classes = materialized(drawn.where("n_shingles > 0").groupBy(*sets)
+    linkable = drawn.where("n_shingles > 0 and doc_id is not null")
+    classes = materialized(linkable.groupBy(*sets)
                            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     first = classes.select(F.col("first_id").alias("doc_id"))
     entries = drawn.join(first, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("bucket"))
@@ -264,10 +266,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     linked = connected_components(links(in_blocks(full, "cluster"), lambda table: link_similar_sets(table, percent)))
     facts = classes.join(linked, F.col("first_id") == F.col("node"), "left").select(
         *sets, "copies", F.coalesce("component", "first_id").alias("component_id"))
-    found = join_group_facts(drawn.select("doc_id", *sets), materialized(facts), sets, "copies")
-    alone = drawn.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    found = join_group_facts(linkable.select("doc_id", *sets), materialized(facts), sets, "copies")
+    alone = drawn.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return (found.select("doc_id", "n_shingles", "component_id").unionByName(alone)
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
