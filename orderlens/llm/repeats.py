@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -31,18 +32,17 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .files import located, new_folder, replacing
-from .words import Texts, find_in, mix, powers, text_slices, within_texts
+from .words import Texts, find_in, mix, powers, text_slices, whole_texts, within_texts
 
 #: Bytes in a repeated string.
 SPAN = 50
 #: Bytes in the substrings that samples are chosen from.
-GRAM = 16
+GRAM = 24
 #: Bytes compared before ranks are looked up, and positions below it whose
 #: differences, modulo ``COVER``, take every value.
 COVER, SELECTED = 16, (0, 1, 2, 5, 8)
-SLICE_BYTES = 2_000_000
 #: Buckets per shuffle partition; one bucket is sorted at a time.
-BUCKETS_PER_PARTITION = 4
+BUCKETS_PER_PARTITION = 24
 NO_ID = -2**63
 
 _BASE = 0x9E3779B97F4A7C15
@@ -145,7 +145,9 @@ def earlier_strings(data: np.ndarray, start: np.ndarray, doc: np.ndarray) -> np.
         part = word[order + step]
         same[1:] &= part[1:] == part[:-1]
     same[0] = False
-    row = np.searchsorted(start, order)
+    row = np.empty(len(data), dtype=np.int64)
+    row[start] = np.arange(len(start))
+    row = row[order]
     least = np.minimum.reduceat(doc[row], np.flatnonzero(~same))[np.cumsum(~same) - 1]
     out = np.empty(len(start), dtype=bool)
     out[row] = doc[row] > least
@@ -189,7 +191,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def runs_of(column: pa.Array) -> Iterator[tuple[int, int, Runs]]:
         done = 0
-        for row, texts in text_slices(column, SLICE_BYTES):
+        for row, texts in text_slices(column):
             yield row, done, sampled_runs(texts)
             done += len(texts.data)
 
@@ -212,8 +214,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             writer.close()
         key, count = np.unique(np.concatenate(keys), return_counts=True)
         key |= (count > 1).astype(np.uint64)
-        for bucket, rows in by_bucket(key, buckets):
-            yield pa.RecordBatch.from_pydict({"bucket": [bucket], "block": [block], "keys": [key[rows].tobytes()]})
+        yield pa.RecordBatch.from_pydict({
+            "bucket": np.arange(buckets), "block": np.full(buckets, block),
+            "keys": pa.array([key[rows].tobytes() for _, rows in by_bucket(key, buckets)], pa.binary())})
 
     def shared_samples(table: pa.Table) -> pa.Table:
         """Tell each block which of its samples occur in two documents."""
@@ -229,7 +232,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def candidates(table: pa.Table) -> pa.Table:
         """Send a block's strings with shared samples to their buckets. Of runs that
         several of its documents have, only the smallest document's go; for the
-        others it is certain that they repeat."""
+        others it is certain that they repeat. Runs that one document repeats go
+        once, and ``sources`` names the run whose result the others take over."""
         block, shared = table["block"][0].as_py(), np.sort(joined(table["keys"], np.uint64))
         stored = read_block(block)
         ids = stored["doc_id"].combine_chunks().fill_null(NO_ID).to_numpy()
@@ -239,26 +243,42 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             parts.append((runs.start[used] + done, runs.count[used], ids[runs.text[used] + row], runs.key[used], runs.digest[used]))
         start, count, doc, key, digest = map(np.concatenate, zip(*parts))
         _, first, same = np.unique(digest, return_index=True, return_inverse=True)
-        certain = doc > doc[first][same]
-        data = np.concatenate([texts.data for _, texts in text_slices(stored["text"])])
-        rows = [(-1, block, b"", start[certain].tobytes(), count[certain].tobytes(), b"")]
-        own = np.flatnonzero(~certain)
+        source, certain = first[same], doc > doc[first][same]
+        copies = ~certain & (source != np.arange(len(source)))
+        data = whole_texts(stored["text"]).data
+        rows = [(-1, block, b"", start[certain].tobytes(), count[certain].tobytes(), b"", b""),
+                (-1, block, b"", start[copies].tobytes(), count[copies].tobytes(), b"", start[source[copies]].tobytes())]
+        own = np.flatnonzero(~certain & ~copies)
         for bucket, chosen in by_bucket(key[own], buckets):
             if len(chosen):
                 chosen = own[chosen]
                 text = data[ragged(start[chosen], count[chosen] + SPAN - 1)]
-                rows.append((bucket, block, doc[chosen].tobytes(), start[chosen].tobytes(), count[chosen].tobytes(), text.tobytes()))
-        names = ("bucket", "block", "docs", "starts", "counts", "text")
+                rows.append((bucket, block, doc[chosen].tobytes(), start[chosen].tobytes(), count[chosen].tobytes(), text.tobytes(), b""))
+        names = ("bucket", "block", "docs", "starts", "counts", "text", "sources")
         return pa.table({name: pa.array(column) for name, column in zip(names, zip(*rows))})
 
     def removed_strings(table: pa.Table) -> pa.Table:
-        """Sort the suffixes of one bucket and find the strings to remove."""
+        """Find the strings to remove in one bucket. A run that a smaller document
+        has as a whole repeats for certain; the suffixes of the others are sorted."""
         if table["bucket"][0].as_py() < 0:
-            return table.select(["block", "starts", "counts"])
+            return table.select(["block", "starts", "counts", "sources"])
         doc, count, start = joined(table["docs"]), joined(table["counts"]), joined(table["starts"])
-        sizes = count + SPAN - 1
-        at = ragged(np.cumsum(sizes) - sizes, count)
-        repeats = earlier_strings(joined(table["text"], np.uint8), at, np.repeat(doc, count))
+        data, sizes = joined(table["text"], np.uint8), count + SPAN - 1
+        begin = np.cumsum(sizes) - sizes
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_VALUES[data] * powers(_BASE, len(data)), out=sums[1:])
+        digest = mix((sums[begin + sizes] - sums[begin]) * powers(_BASE_INVERSE, len(data) + 1)[begin])
+        order = np.lexsort((doc, digest))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = digest[order][1:] != digest[order][:-1]
+        least = np.empty_like(doc)
+        least[order] = doc[order][new][np.cumsum(new) - 1]
+        open_ = doc == least
+        del sums, order
+        data, size, number = data[ragged(begin[open_], sizes[open_])], sizes[open_], count[open_]
+        repeats = np.ones(count.sum(), dtype=bool)
+        repeats[np.repeat(open_, count)] = earlier_strings(
+            data, ragged(np.cumsum(size) - size, number), np.repeat(doc[open_], number))
         block = np.repeat(np.repeat(table["block"].to_numpy(), [len(x) // 8 for x in table["starts"].to_pylist()]), count)
         place, block = ragged(start, count)[repeats], block[repeats]
         new = np.ones(len(place), dtype=bool)
@@ -266,25 +286,33 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         first = np.flatnonzero(new)
         length = np.diff(np.append(first, len(place)))
         begin, owner = place[first], block[first]
-        return pa.table({"block": np.unique(owner), "starts": pa.array([begin[owner == k].tobytes() for k in np.unique(owner)], pa.binary()),
-                         "counts": pa.array([length[owner == k].tobytes() for k in np.unique(owner)], pa.binary())})
+        blocks = np.unique(owner)
+        return pa.table({"block": blocks, "starts": pa.array([begin[owner == k].tobytes() for k in blocks], pa.binary()),
+                         "counts": pa.array([length[owner == k].tobytes() for k in blocks], pa.binary()),
+                         "sources": pa.array([b""] * len(blocks), pa.binary())})
 
     def clean(table: pa.Table) -> pa.Table:
         """Cut the removed strings out of a block's documents."""
         stored = read_block(table["block"][0].as_py())
-        slices = [texts for _, texts in text_slices(stored["text"])]
-        data, sizes = np.concatenate([texts.data for texts in slices]), np.concatenate([np.diff(texts.bounds) for texts in slices])
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        start, count = joined(table["starts"]), joined(table["counts"])
-        change = np.zeros(len(data) + 1, dtype=np.int32)
-        np.add.at(change, start, 1)
-        np.add.at(change, start + count + SPAN - 1, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        data, bounds = whole_texts(stored["text"])
+        sizes = np.diff(bounds)
+        repeats = np.zeros(len(data) + 1, dtype=bool)  # strings, by where they start
+        for with_source in (False, True):
+            part = table.filter(pc.not_equal(table["sources"], b"") if with_source else pc.equal(table["sources"], b""))
+            count = joined(part["counts"])
+            place = ragged(joined(part["starts"]), count)
+            repeats[place] |= repeats[ragged(joined(part["sources"]), count)] if with_source else True
+        change = np.diff(repeats.astype(np.int8), prepend=0)
+        ends = np.flatnonzero(change < 0)
+        reach = np.zeros(len(data) + 1, dtype=np.int8)
+        reach[np.flatnonzero(change > 0)] += 1
+        reach[ends + SPAN - 1] -= 1
+        gone = np.cumsum(reach[:-1], dtype=np.int8) > 0
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         edges = bounds[:-1][sizes > 0]
         begins[edges] = gone[edges]
-        removed, spans = (np.concatenate([[0], np.cumsum(flags)])[bounds] for flags in (gone, begins))
+        removed, spans = (np.searchsorted(np.flatnonzero(flags), bounds) for flags in (gone, begins))
         kept, edge = data[~gone].tobytes(), bounds - removed
         return pa.table({"doc_id": stored["doc_id"], "n_bytes": sizes, "n_removed": np.diff(removed), "n_spans": np.diff(spans),
                          "kept": pa.array([kept[a:b] for a, b in zip(edge, edge[1:])], pa.binary())})
@@ -293,10 +321,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     samples = ordered.mapInArrow(sample, "bucket long, block long, keys binary")
     shared = samples.groupBy("bucket").applyInArrow(shared_samples, "block long, keys binary")
     strings = shared.groupBy("block").applyInArrow(
-        candidates, "bucket long, block long, docs binary, starts binary, counts binary, text binary")
+        candidates, "bucket long, block long, docs binary, starts binary, counts binary, text binary, sources binary")
     spread = F.when(F.col("bucket") < 0, -1 - F.col("block")).otherwise(F.col("bucket")).alias("bucket")
-    removed = strings.select(spread, "block", "docs", "starts", "counts", "text").groupBy("bucket").applyInArrow(
-        removed_strings, "block long, starts binary, counts binary")
+    removed = strings.select(spread, "block", "docs", "starts", "counts", "text", "sources").groupBy("bucket").applyInArrow(
+        removed_strings, "block long, starts binary, counts binary, sources binary")
     return removed.groupBy("block").applyInArrow(
         clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once; a longer single text is hashed alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -56,8 +56,10 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     """The texts of an Arrow column (null: empty) in slices of about ``limit``
     bytes, each with the row number of its first text."""
     if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    column = column.cast(pa.large_binary()).fill_null(b"")
+        column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+    column = column.cast(pa.large_binary())
+    if column.null_count:
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     bytes_ = np.frombuffer(data, dtype=np.uint8) if data else np.empty(0, np.uint8)
@@ -68,6 +70,11 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
+def whole_texts(column: pa.Array) -> Texts:
+    """All texts of an Arrow column, without copying them."""
+    return next((texts for _, texts in text_slices(column, 2**62)), Texts(np.empty(0, np.uint8), np.zeros(1, np.int64)))
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n - 1, modulo 2**64."""
     known = _powers.get(base)
