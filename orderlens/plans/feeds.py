@@ -9,6 +9,8 @@ exploding the lines and grouping them back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -167,6 +169,19 @@ def feed_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
         F.max("loaded_at").alias("last_loaded_at"))
 
 
+def stale_feed_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, how many months its last order lies behind the newest feed's; a
+    feed that is behind, or has no rows, is stale, and its own latest month must
+    not be taken for that of all orders."""
+    last = reduce(DataFrame.unionByName, (
+        feed.agg(F.max("order_date").alias("last_order_date")).select(F.lit(name).alias("source"), "last_order_date")
+        for name, feed in read_feeds(spark, folder).items()))
+    month = F.year("last_order_date") * 12 + F.month("last_order_date")
+    newest = F.max(month).over(Window.partitionBy())
+    behind = last.withColumn("months_behind", newest - month)
+    return behind.withColumn("is_stale", F.coalesce(F.col("months_behind") > 0, F.lit(True)))
+
+
 def duplicate_orders_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: rows, distinct rows, exact repeats and order ids carried by
     differing rows. Repeats collapse in one aggregate over all columns."""
@@ -353,6 +368,15 @@ SELECT source, count(*) AS rows, min(order_date) AS min_date, max(order_date) AS
        max(year(order_date)) AS max_year, max(month(order_date)) AS max_month, max(loaded_at) AS last_loaded_at
 FROM stored GROUP BY source"""
 
+STALE_FEED_ALERT_SQL = """WITH last AS (
+  SELECT 'csv' AS source, max(order_date) AS last_order_date FROM product_sales_csv
+  UNION ALL SELECT 'json', max(order_date) FROM product_sales_json
+  UNION ALL SELECT 'avro', max(order_date) FROM product_sales_avro)
+SELECT source, last_order_date,
+       CAST(date_diff('month', last_order_date, (SELECT max(last_order_date) FROM last)) AS INTEGER) AS months_behind,
+       coalesce(date_diff('month', last_order_date, (SELECT max(last_order_date) FROM last)) > 0, true) AS is_stale
+FROM last"""
+
 DUPLICATE_ORDERS_REPORT_SQL = f"""WITH {STORED_CTE},
 d AS (SELECT DISTINCT * FROM stored),
 v AS (SELECT source, order_id, count(*) AS variants FROM d GROUP BY source, order_id)

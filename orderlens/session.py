@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -46,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def storage_root(spark: SparkSession, source: str) -> str:
     """Folder for the tables and state a job derives from the input ``source``
-    (a folder of landed tables), kept apart per input."""
-    tag = re.sub(r"[^A-Za-z0-9]+", "_", source.rstrip("/")).strip("_")
+    (a folder of landed tables), kept apart per input: a hash of the path tells
+    folders apart whose names differ only in signs."""
+    path = source.rstrip("/")
+    tag = re.sub(r"[^A-Za-z0-9]+", "_", path).strip("_") + "_" + hashlib.sha256(path.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/orderlens/{tag}"

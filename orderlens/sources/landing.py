@@ -35,7 +35,9 @@ LANDED_SCHEMA = (
 
 _CSV_SCHEMA = ", ".join(f"{name} STRING" for name in CSV_HEADER)
 _JSON_SCHEMA = ArrayType(StructType([StructField(k, StringType()) for k in JSON_KEYS]))
-_QUOTED = r'"(?:[^"]|"")*"'
+#: A quoted field. The possessive quantifiers keep no way back, so that a field of
+#: any length is matched without recursion.
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def _without_bom(content: Column) -> Column:
@@ -46,9 +48,16 @@ def _quote_count(text: Column) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
 
 
+def _is_json_array(text: Column) -> Column:
+    """Whether the text is one JSON array and nothing else: set into an array
+    before another element, it must be one of two elements."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.json_array_length(text).isNotNull() & F.coalesce(alone, F.lit(False))
+
+
 def _lines_ok(text: Column) -> Column:
-    """Null, empty, or the text of a JSON array."""
-    return text.isNull() | (text == "") | F.json_array_length(text).isNotNull()
+    """Null, empty, or the text of one JSON array."""
+    return text.isNull() | (text == "") | _is_json_array(text)
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -92,7 +101,7 @@ def parse_json_deliveries(deliveries: DataFrame) -> DataFrame:
     parsed = deliveries.select("*", records.alias("records"))
     recs = F.col("records")
     checks = [
-        (recs.isNotNull(), "text is not a JSON array of orders"),
+        (recs.isNotNull() & (empty | _is_json_array(text)), "text is not a JSON array of orders"),
         (F.forall(recs, lambda r: r["Date"].isNotNull() & valid_date(r["Date"])), "Date is not yyyy-MM-dd"),
         (F.forall(recs, lambda r: r["OrderID"].isNotNull() & valid_integer(r["OrderID"])), "OrderID is not an integer"),
         (F.forall(recs, lambda r: _lines_ok(r["OrderLines"])), "OrderLines is not a JSON array"),

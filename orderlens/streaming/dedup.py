@@ -1,31 +1,31 @@
 """Pass landed order rows on as a stream, dropping exact repeats.
 
-Exact repeats come from one delivery, so they share ``loaded_at``, and landed
-rows arrive in ``loaded_at`` order (it is their landing time). The seen-row
-state is therefore kept per ``loaded_at`` and dropped once the watermark has
-passed it, which bounds the state by the rows of the last ``delay``. The file
-sink appends each new distinct row exactly once, across restarts.
+A feed can land weeks behind the others, so no row is ever too late: every
+distinct row is remembered for good, as a digest of 32 bytes rather than as its
+text. ``build_session`` keeps such state on disk, in RocksDB. The file sink appends each new distinct row exactly once, across restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.orders import STORED_COLUMNS, stored_rows
 
-#: How far behind the newest landing time a repeat may still arrive.
-DEFAULT_DELAY = "7 days"
 
-
-def deduplicated_stream(feeds: dict[str, DataFrame], delay: str = DEFAULT_DELAY) -> DataFrame:
-    rows = stored_rows(feeds).withWatermark("loaded_at", delay)
-    return rows.dropDuplicates(["source", *STORED_COLUMNS])
+def deduplicated_stream(feeds: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of the feeds. The time of landing counts to the
+    microsecond, which JSON text alone would cut off."""
+    rows = stored_rows(feeds)
+    parts = [F.unix_micros(c).alias(c) if c == "loaded_at" else F.col(c) for c in ("source", *STORED_COLUMNS)]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256))
+    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def start_order_dedup(feeds: dict[str, DataFrame], output_path: str, checkpoint: str,
-                      delay: str = DEFAULT_DELAY, trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None) -> StreamingQuery:
     """Start the query appending distinct rows to ``output_path``."""
-    writer = (deduplicated_stream(feeds, delay).writeStream.outputMode("append").format("parquet")
+    writer = (deduplicated_stream(feeds).writeStream.outputMode("append").format("parquet")
               .option("path", output_path).option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()

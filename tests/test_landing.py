@@ -180,3 +180,23 @@ def test_redelivery_that_empties_a_month(spark, scratch_dir):
         [("gone.csv", "csv", dt.datetime(2023, 12, 1), "Date,Zip,Country,OrderID,OrderLines\r\n")], schema)
     second = land(spark, emptied, {"csv": base_csv, "json": base_json}, root)
     assert sorted(r.source_file for r in second.collect()) == ["kept.csv"]
+
+
+def test_long_and_damaged_deliveries(spark):
+    """Made-up deliveries: very many lines in one order, and text after an array."""
+    import json
+
+    from orderlens.sources.landing import checked_deliveries
+
+    lines = json.dumps([{"ProductID": k, "Units": 1, "Revenue": 2} for k in range(5000)])
+    quoted = lines.replace('"', '""')
+    order = json.dumps([{"Date": "2023-11-01", "Zip": "1", "OrderID": 1, "OrderLines": "[]"}])
+    files = {
+        ("a.csv", "csv"): (f'Date,Zip,Country,OrderID,OrderLines\r\n2023-11-01,1,A,1,"{quoted}"\r\n', True),
+        ("b.csv", "csv"): ('Date,Zip,Country,OrderID,OrderLines\r\n2023-11-01,1,A,1,"[] junk"\r\n', False),
+        ("c.json", "json"): (order, True), ("d.json", "json"): (order + " []", False)}
+    rows = [(name, feed, k, text) for k, ((name, feed), (text, _)) in enumerate(files.items())]
+    frame = spark.createDataFrame(rows, "file_name string, feed string, n int, content string").selectExpr(
+        "file_name", "feed", "timestamp_seconds(n) AS arrived_at", "content")
+    found = {row.file_name: row.reason is None for row in checked_deliveries(frame).select("file_name", "reason").collect()}
+    assert found == {name: valid for (name, _), (_, valid) in files.items()}

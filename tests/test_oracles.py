@@ -31,7 +31,8 @@ CASES = [
     (feeds, "zip_sales_per_order_monthly"), (feeds, "zip_monthly_revenue_by_country"), (feeds, "top_zips_per_country_year"),
     (feeds, "country_revenue_rank_monthly"), (feeds, "daily_revenue_by_country"), (feeds, "feed_monthly_totals"),
     (feeds, "average_order_value_by_feed_year"), (feeds, "basket_size_distribution"),
-    (feeds, "feed_date_bounds"), (feeds, "duplicate_orders_report"), (feeds, "order_id_collisions"),
+    (feeds, "feed_date_bounds"), (feeds, "stale_feed_alert"),
+    (feeds, "duplicate_orders_report"), (feeds, "order_id_collisions"),
     (feeds, "order_line_quality_report"), (feeds, "late_arrivals_report"), (feeds, "zip_country_overlap"),
     (feeds, "country_label_variants"),
 ]
