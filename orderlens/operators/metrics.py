@@ -127,6 +127,10 @@ def event_gaps(df: DataFrame, key: str, date_col: str) -> DataFrame:
     last = F.col("n") - 1
     chunks = (steps.where(F.col("previous_date").isNotNull() | (F.col("n") > 1))
                    .withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor(last / REPEAT_CHUNK).cast("long")))))
+    # An explicit number keeps adaptive execution from merging the few chunk rows
+    # of a best seller back into one task, which would then write all its events.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(parts, key, date_col, "_c")
     lo = F.greatest(F.col("_c") * REPEAT_CHUNK, first)
     hi = F.least(F.col("_c") * REPEAT_CHUNK + REPEAT_CHUNK - 1, last)
     events = chunks.withColumn("_i", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))

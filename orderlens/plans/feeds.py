@@ -184,9 +184,11 @@ def stale_feed_alert(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_orders_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: rows, distinct rows, exact repeats and order ids carried by
-    differing rows. Repeats collapse in one aggregate over all columns."""
+    differing rows. Rows are compared by a digest, so no order text is shuffled."""
     rows = stored_rows(read_feeds(spark, folder))
-    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    values = F.struct(*(F.unix_micros(name).alias(name) if name == "loaded_at" else F.col(name) for name in rows.columns))
+    digest = F.sha2(F.to_json(values), 256).alias("_digest")
+    distinct = rows.select("source", "order_id", digest).groupBy("source", "order_id", "_digest").agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct.groupBy("source", "order_id").agg(
         F.count(F.lit(1)).alias("_variants"), F.sum("_copies").alias("_rows"))
     return per_id.groupBy("source").agg(

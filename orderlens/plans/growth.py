@@ -14,30 +14,25 @@ from ..operators.calendar import (
     fill_calendar, growth, month_index, monthly_sums, prior_row_value, prior_year_value, trailing_sum,
     year_to_date,
 )
+from ..operators.joins import materialized
 from ..operators.metrics import rank_desc, ratio, revenue_sum, top_per_group
 from ..operators.orders import order_lines
 from .common import LINES_CTE, lines_of, orders_of
 
 
-def _last_month(orders: DataFrame):
-    """Month index of the latest month with any line: the latest order date
-    among orders whose array has an element. A scalar subquery that only
-    measures array lengths, without building the lines."""
-    with_lines = orders.where(F.json_array_length("order_lines") > 0)
-    latest = F.max("order_date")
-    return with_lines.agg(month_index(F.year(latest), F.month(latest))).scalar()
-
-
-def _country_lines(orders: DataFrame) -> DataFrame:
-    return order_lines(orders.where(F.col("country").isNotNull()), keys=("Revenue",))
+def _last_month(monthly: DataFrame):
+    """Month index of the latest month with any line, as a scalar subquery on the
+    stored aggregate of all countries, the null one included."""
+    return monthly.agg(F.max(month_index(F.col("year"), F.col("month")))).scalar()
 
 
 def country_calendar(orders: DataFrame) -> DataFrame:
     """Per non-null country, every month from its first month with lines to the
     data's last month, with revenue (0 when none) and ytd."""
-    monthly = (monthly_sums(_country_lines(orders), ["country"])
+    every = materialized(monthly_sums(order_lines(orders, keys=("Revenue",)), ["country"]))
+    monthly = (every.where(F.col("country").isNotNull())
                .withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(28,4)"))))
-    filled = fill_calendar(monthly, ["country"], _last_month(orders))
+    filled = fill_calendar(monthly, ["country"], _last_month(every))
     return year_to_date(filled, ["country"])
 
 
@@ -118,10 +113,9 @@ def rolling_12m_revenue_by_country(spark: SparkSession, folder: str) -> DataFram
 def country_missing_months(spark: SparkSession, folder: str) -> DataFrame:
     """Months without any line of a country, between its first month and the
     data's last month."""
-    orders = orders_of(spark, folder)
-    lines = order_lines(orders.where(F.col("country").isNotNull()), keys=())
-    counts = lines.groupBy("country", "year", "month").agg(F.count(F.lit(1)).alias("n"))
-    filled = fill_calendar(counts, ["country"], _last_month(orders), value="n")
+    lines = order_lines(orders_of(spark, folder), keys=())
+    counts = materialized(lines.groupBy("country", "year", "month").agg(F.count(F.lit(1)).alias("n")))
+    filled = fill_calendar(counts.where(F.col("country").isNotNull()), ["country"], _last_month(counts), value="n")
     return filled.where(F.col("n") == 0).select("country", "year", "month")
 
 

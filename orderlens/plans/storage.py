@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.lines import REVENUE_SUM_TYPE
 from ..operators.orders import LINE_COLUMNS, STORED_COLUMNS, count_copies, order_lines, stored_rows, unify_orders
 from ..session import storage_root
+from ..sources.landing import in_months, month_starts
 from ..sources.tables import read_feeds
 from .common import LINES_CTE
 from .feeds import STORED_CTE
@@ -141,9 +142,9 @@ def refresh_monthly_country_revenue(spark: SparkSession, feeds: dict[str, DataFr
     # instant as the last run's newest row is not missed, and recomputing a
     # month twice gives the same totals.
     new = orders if mark is None else orders.where(F.col("loaded_at") >= F.lit(mark))
-    touched = new.select(F.year("order_date").alias("year"), F.month("order_date").alias("month")).distinct()
-    # At most one row per calendar month of the data: small by construction.
-    lines = order_lines(orders, keys=("Revenue",)).join(F.broadcast(touched), ["year", "month"], "left_semi")
+    # At most one value per calendar month; as date ranges they reach the scan.
+    months = month_starts(new.select(F.trunc("order_date", "month").alias("month_start")))
+    lines = order_lines(orders.where(in_months("order_date", months)), keys=("Revenue",))
     result = monthly_country_revenue(lines)
     (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("year", "month").parquet(table_path))

@@ -10,71 +10,39 @@ so that zips keep their leading zeros and spaces exactly as written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+
+from .deliveries import parse_csv_deliveries, parse_json_deliveries
 
 #: Spark's built-in Avro file format. The short name ``avro`` resolves only
 #: when the spark-avro package is registered, so the class name is used.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
-#: Header of a CSV delivery, in file order.
-CSV_HEADER = ("Date", "Zip", "Country", "OrderID", "OrderLines")
-
-#: Keys of one order object in a JSON delivery.
-JSON_KEYS = ("Date", "Zip", "OrderID", "OrderLines")
-
-_CORRUPT = "_corrupt_record"
-
-
-def _text_schema(names) -> StructType:
-    return StructType([StructField(n, StringType()) for n in names] + [StructField(_CORRUPT, StringType())])
 
-
-def valid_date(text: Column) -> Column:
-    """``text`` is a real calendar date written yyyy-MM-dd."""
-    return text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
-
-
-def valid_integer(text: Column) -> Column:
-    """``text`` is a whole number that fits a bigint."""
-    return text.rlike(r"^[+-]?\d+$") & text.try_cast("bigint").isNotNull()
-
-
-def _keep_valid_files(records: DataFrame, bad: Column, extra_bad_files: DataFrame | None = None) -> DataFrame:
-    """Drop every record of a file that has a bad record (or is listed in
-    ``extra_bad_files``). The bad-file list has one row per file at most."""
-    bad_files = records.where(bad).select("file_name").distinct()
-    if extra_bad_files is not None:
-        bad_files = bad_files.unionByName(extra_bad_files).distinct()
-    return records.join(bad_files, "file_name", "left_anti")
+def _valid_records(spark: SparkSession, path: str, parse: Callable[..., DataFrame]) -> DataFrame:
+    """One row ``r`` per record of every file below ``path`` that parses whole."""
+    texts = (spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content")))
+    return parse(texts, check_lines=False).where("reason is null").select("file_name", F.explode("records").alias("r"))
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of CSV deliveries (header Date,Zip,Country,OrderID,OrderLines,
     quotes escaped by doubling, optional byte-order mark, CRLF or LF).
 
-    Returns ``file_name, order_date, zip, country, order_id, order_lines``.
+    Returns ``file_name, order_date, zip, country, order_id, order_lines``, with
+    empty fields as null.
     """
-    raw = (spark.read.schema(_text_schema(CSV_HEADER))
-           .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", _CORRUPT)
-           .option("recursiveFileLookup", True)
-           .csv(path)
-           .withColumn("file_name", F.col("_metadata.file_path")))
-    bad = (F.col(_CORRUPT).isNotNull() | F.col("Date").isNull() | ~valid_date(F.col("Date"))
-           | F.col("OrderID").isNull() | ~valid_integer(F.col("OrderID")))
-    # A file cut off inside a quoted field holds an odd number of quotes.
-    quotes = (spark.read.option("recursiveFileLookup", True).text(path)
-              .select(F.col("_metadata.file_path").alias("file_name"),
-                      (F.length("value") - F.length(F.regexp_replace("value", '"', ""))).alias("_q"))
-              .groupBy("file_name").agg(F.sum("_q").alias("_q"))
-              .where(F.col("_q") % 2 == 1).select("file_name"))
-    kept = _keep_valid_files(raw, F.coalesce(bad, F.lit(True)), quotes)
-    return kept.select(
-        "file_name", F.to_date("Date", "yyyy-MM-dd").alias("order_date"), F.col("Zip").alias("zip"),
-        F.col("Country").alias("country"), F.col("OrderID").cast("bigint").alias("order_id"),
-        F.col("OrderLines").alias("order_lines"))
+    def text(name: str) -> Column:
+        return F.nullif(F.col("r")[name], F.lit(""))
+
+    return _valid_records(spark, path, parse_csv_deliveries).select(
+        "file_name", F.to_date("r.Date", "yyyy-MM-dd").alias("order_date"), text("Zip").alias("zip"),
+        text("Country").alias("country"), F.col("r.OrderID").cast("bigint").alias("order_id"),
+        text("OrderLines").alias("order_lines"))
 
 
 def read_orders_json(spark: SparkSession, path: str) -> DataFrame:
@@ -83,18 +51,9 @@ def read_orders_json(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``file_name, order_date, zip, order_id, order_lines``.
     """
-    raw = (spark.read.schema(_text_schema(JSON_KEYS))
-           .option("multiLine", True).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", _CORRUPT)
-           .option("recursiveFileLookup", True)
-           .json(path)
-           .withColumn("file_name", F.col("_metadata.file_path")))
-    bad = (F.col(_CORRUPT).isNotNull() | F.col("Date").isNull() | ~valid_date(F.col("Date"))
-           | F.col("OrderID").isNull() | ~valid_integer(F.col("OrderID")))
-    kept = _keep_valid_files(raw, F.coalesce(bad, F.lit(True)))
-    return kept.select(
-        "file_name", F.to_date("Date", "yyyy-MM-dd").alias("order_date"), F.col("Zip").alias("zip"),
-        F.col("OrderID").cast("bigint").alias("order_id"), F.col("OrderLines").alias("order_lines"))
+    return _valid_records(spark, path, parse_json_deliveries).select(
+        "file_name", F.to_date("r.Date", "yyyy-MM-dd").alias("order_date"), F.col("r.Zip").alias("zip"),
+        F.col("r.OrderID").cast("bigint").alias("order_id"), F.col("r.OrderLines").alias("order_lines"))
 
 
 def read_orders_avro(spark: SparkSession, path: str) -> DataFrame:

@@ -19,11 +19,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ..operators.joins import checked_small_side, materialized
 from ..operators.orders import STORED_COLUMNS
-from .files import CSV_HEADER, JSON_KEYS, valid_date, valid_integer
+from .deliveries import parse_csv_deliveries, parse_json_deliveries
 
 #: Landed columns of the order tables, with the feed name first.
 LANDED_COLUMNS = ("source", *STORED_COLUMNS)
@@ -33,81 +32,6 @@ LANDED_SCHEMA = (
     "source string, order_date date, zip string, country string, order_id bigint, order_lines string, "
     "source_file string, loaded_at timestamp, month_start date")
 
-_CSV_SCHEMA = ", ".join(f"{name} STRING" for name in CSV_HEADER)
-_JSON_SCHEMA = ArrayType(StructType([StructField(k, StringType()) for k in JSON_KEYS]))
-#: A quoted field. The possessive quantifiers keep no way back, so that a field of
-#: any length is matched without recursion.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-
-
-def _without_bom(content: Column) -> Column:
-    return F.regexp_replace(content, "^﻿", "")
-
-
-def _quote_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
-
-
-def _is_json_array(text: Column) -> Column:
-    """Whether the text is one JSON array and nothing else: set into an array
-    before another element, it must be one of two elements."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.json_array_length(text).isNotNull() & F.coalesce(alone, F.lit(False))
-
-
-def _lines_ok(text: Column) -> Column:
-    """Null, empty, or the text of one JSON array."""
-    return text.isNull() | (text == "") | _is_json_array(text)
-
-
-def _first_failure(checks: list[tuple[Column, str]]) -> Column:
-    """The reason of the first failing check, or null when all pass."""
-    out = F.lit(None).cast("string")
-    for ok, reason in reversed(checks):
-        out = F.when(~F.coalesce(ok, F.lit(False)), F.lit(reason)).otherwise(out)
-    return out
-
-
-def parse_csv_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per CSV delivery: ``records`` (array of text structs) and ``reason``
-    (null when valid)."""
-    text = _without_bom(F.col("content"))
-    lines = F.split(text, r"\r?\n")
-    data = F.filter(F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))), lambda x: x != "")
-    header = F.coalesce(F.element_at(lines, 1), F.lit(""))
-    parsed = deliveries.select(
-        "*", header.alias("_header"), data.alias("_data"),
-        F.transform(data, lambda x: F.from_csv(x, _CSV_SCHEMA, {"escape": '"'})).alias("records"))
-    data_col = F.col("_data")
-    recs = F.col("records")
-    checks = [
-        ((F.col("_header") == ",".join(CSV_HEADER)) | ((F.col("_header") == "") & (F.size(data_col) == 0)),
-         "header is not " + ",".join(CSV_HEADER)),
-        (F.forall(data_col, lambda x: _quote_count(x) % 2 == 0), "text ends inside a quoted field"),
-        (F.forall(data_col, lambda x: F.size(F.split(F.regexp_replace(x, _QUOTED, ""), ",")) == len(CSV_HEADER)),
-         "a record does not have five fields"),
-        (F.forall(recs, lambda r: r["Date"].isNotNull() & valid_date(r["Date"])), "Date is not yyyy-MM-dd"),
-        (F.forall(recs, lambda r: r["OrderID"].isNotNull() & valid_integer(r["OrderID"])), "OrderID is not an integer"),
-        (F.forall(recs, lambda r: _lines_ok(r["OrderLines"])), "OrderLines is not a JSON array"),
-    ]
-    return parsed.withColumn("reason", _first_failure(checks)).drop("_header", "_data")
-
-
-def parse_json_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per JSON delivery: ``records`` and ``reason`` (null when valid)."""
-    text = _without_bom(F.col("content"))
-    empty = F.trim(text) == ""
-    records = F.when(empty, F.array().cast(_JSON_SCHEMA)).otherwise(F.from_json(text, _JSON_SCHEMA))
-    parsed = deliveries.select("*", records.alias("records"))
-    recs = F.col("records")
-    checks = [
-        (recs.isNotNull() & (empty | _is_json_array(text)), "text is not a JSON array of orders"),
-        (F.forall(recs, lambda r: r["Date"].isNotNull() & valid_date(r["Date"])), "Date is not yyyy-MM-dd"),
-        (F.forall(recs, lambda r: r["OrderID"].isNotNull() & valid_integer(r["OrderID"])), "OrderID is not an integer"),
-        (F.forall(recs, lambda r: _lines_ok(r["OrderLines"])), "OrderLines is not a JSON array"),
-    ]
-    return parsed.withColumn("reason", _first_failure(checks))
-
 
 def counted_deliveries(feed_files: DataFrame) -> DataFrame:
     """The delivery that counts per file name: the latest ``arrived_at``;
@@ -144,7 +68,7 @@ def delivered_rows(deliveries: DataFrame) -> DataFrame:
     r = F.col("r")
 
     def text(name: str) -> Column:
-        return F.when(r[name] != "", r[name])
+        return F.when((r[name] != "") | (F.col("feed") != "csv"), r[name])
 
     return rows.select(
         F.col("feed").alias("source"), F.to_date(r["Date"], "yyyy-MM-dd").alias("order_date"),
@@ -168,15 +92,39 @@ def in_months(date_col: str, months: list) -> Column:
     return cond
 
 
+def with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month_start", F.trunc("order_date", "month"))
+
+
+def differing_months(wanted: DataFrame, stored: DataFrame) -> list:
+    """The months in which two sets of landed rows hold different deliveries."""
+    keys = ["month_start", "source_file", "loaded_at"]
+    rows = wanted.select(*keys, F.lit(1).alias("n")).unionByName(stored.select(*keys, F.lit(-1).alias("n")))
+    return month_starts(rows.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0"))
+
+
+def replace_months(rows: DataFrame, path: str, months: list) -> None:
+    """Put ``rows`` in the place of all rows that the table at ``path`` has in
+    ``months``. A month without rows is overwritten with an empty file, since
+    a partition overwrite touches only partitions that it has rows for."""
+    if not months:
+        return
+    (rows.hint("rebalance", "month_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month_start").parquet(path))
+    for month in sorted(set(months) - set(month_starts(rows))):
+        (rows.drop("month_start").where(F.lit(False)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").parquet(f"{path}/month_start={month}"))
+
+
 def land_order_files(spark: SparkSession, feed_files: DataFrame, landed: dict[str, DataFrame], root: str) -> DataFrame:
     """Land the deliveries of ``feed_files`` on top of the ``landed`` feed
     tables (keyed by feed, ``csv`` and ``json``), writing ``<root>/orders_<feed>``
     and ``<root>/quarantine``. Returns the landed rows of all feeds.
 
-    When the tables were written completely before, only the months that gain
-    or lose rows are read and rewritten: the replaced files' months come from
-    a scan of two columns, and the month list (bounded by the calendar)
-    becomes date ranges on the scan and partition values on the write.
+    The result depends on the inputs alone, whatever an earlier run left. When the
+    tables were written completely before, stored and wanted rows are compared
+    by file, month and landing time, without reading the order lines, and only
+    months that differ are read whole and rewritten.
     """
     # Parsed and checked once; the quarantine and both feeds read this copy.
     checked = materialized(checked_deliveries(feed_files))
@@ -192,22 +140,15 @@ def land_order_files(spark: SparkSession, feed_files: DataFrame, landed: dict[st
         replaced = checked_small_side(mine.select(F.col("file_name").alias("source_file")))
         new_rows = materialized(delivered_rows(mine).select(*LANDED_COLUMNS))
         path = f"{root}/orders_{feed}"
-        writer_mode = "static"
-        result = base_rows.join(replaced, "source_file", "left_anti").unionByName(new_rows)
+        wanted = with_month(base_rows.join(replaced, "source_file", "left_anti").unionByName(new_rows))
         if path_exists(spark, f"{path}/_SUCCESS"):
-            month = F.trunc("order_date", "month").alias("month_start")
-            months = month_starts(base_rows.join(replaced, "source_file", "left_semi").select(month)
-                                  .unionByName(new_rows.select(month)))
-            changed = (base_rows.where(in_months("order_date", months))
-                                .join(replaced, "source_file", "left_anti").unionByName(new_rows))
-            # A month left without rows cannot be emptied by a partition swap;
-            # then the whole table is rewritten instead (rare: a re-delivery
-            # that removes the last orders of a month).
-            if len(month_starts(changed.select(month))) == len(months):
-                result, writer_mode = changed, "dynamic"
-        (result.withColumn("month_start", F.trunc("order_date", "month")).hint("rebalance", "month_start")
-               .write.mode("overwrite").option("partitionOverwriteMode", writer_mode)
-               .partitionBy("month_start").parquet(path))
+            months = differing_months(wanted, spark.read.schema(LANDED_SCHEMA).parquet(path))
+            kept = base_rows.where(in_months("order_date", months)).join(replaced, "source_file", "left_anti")
+            changed = kept.unionByName(new_rows.where(in_months("order_date", months)))
+            replace_months(with_month(changed), path, months)
+        else:
+            (wanted.hint("rebalance", "month_start").write.mode("overwrite")
+                   .option("partitionOverwriteMode", "static").partitionBy("month_start").parquet(path))
         out.append(spark.read.schema(LANDED_SCHEMA).parquet(path).select(*LANDED_COLUMNS))
     result = out[0]
     for part in out[1:]:

@@ -7,9 +7,12 @@ its file is ignored); invalid deliveries go to the quarantine table under
 the batch id. A small manifest (file name -> order months, landing time),
 bucketed by file name, tells which months a re-delivered file touches without
 scanning the landed tables. Only the order months that gain or lose rows are
-rewritten: their new content is staged under the batch id first and then
-swapped in, so a batch replayed after a restart recomputes and writes the
-same rows.
+rewritten.
+
+A partition overwrite removes the old content before the new one is in place,
+so a job may stop in between. Everything a batch changes is therefore staged
+below the checkpoint first. A batch that is replayed after a restart and finds
+its staged copy complete puts that in place, and reads no table.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.joins import checked_small_side, materialized
 from ..sources.landing import (
     LANDED_COLUMNS, LANDED_SCHEMA, checked_deliveries, delivered_rows, month_starts, path_exists,
+    replace_months, with_month,
 )
 
 
@@ -31,6 +35,9 @@ MANIFEST_BUCKETS = 256
 #: One row per landed file and order month, with the file's landing time.
 MANIFEST_SCHEMA = "source_file string, month_start date, loaded_at timestamp, bucket int"
 
+#: The months that a batch changes per feed; a null month stands for the feed itself.
+CHANGED_SCHEMA = "feed string, month_start date"
+
 
 def _bucket(col: Column) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(MANIFEST_BUCKETS)).cast("int")
@@ -44,39 +51,47 @@ def file_months(rows: DataFrame) -> DataFrame:
                 .withColumn("bucket", _bucket(F.col("source_file"))))
 
 
-def _swap_in(spark: SparkSession, rows: DataFrame, staged: str, path: str, schema: str, by: str) -> None:
-    """Stage ``rows`` under ``staged``, then overwrite their partitions of ``path``."""
-    (rows.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(by).parquet(staged))
-    (spark.read.schema(schema).parquet(staged)
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
+def _write(rows: DataFrame, path: str, by: str, mode: str = "static") -> None:
+    """Overwrite the table at ``path``, or with ``dynamic`` the partitions in ``rows``."""
+    (rows.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy(by).parquet(path))
 
 
 def initialize_landed(landed: dict[str, DataFrame], root: str) -> None:
-    """Write the starting tables and their file manifests once (skipped when
-    the table is complete; the manifest is written first, so a complete table
-    always has one)."""
+    """Write the starting tables and their file manifests once. A marker that is
+    written last tells that a feed's table is complete."""
     for feed, base in landed.items():
-        path = f"{root}/orders_{feed}"
-        if path_exists(base.sparkSession, f"{path}/_SUCCESS"):
+        spark, marker = base.sparkSession, f"{root}/started_{feed}"
+        if path_exists(spark, f"{marker}/_SUCCESS"):
             continue
         country = F.col("country") if "country" in base.columns else F.lit(None).cast("string")
         rows = base.select(F.lit(feed).alias("source"), "order_date", "zip", country.alias("country"),
                            "order_id", "order_lines", "source_file", "loaded_at")
-        (file_months(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-                          .partitionBy("bucket").parquet(f"{root}/files_{feed}"))
-        (rows.withColumn("month_start", F.trunc("order_date", "month")).hint("rebalance", "month_start")
-             .write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy("month_start").parquet(path))
+        _write(file_months(rows), f"{root}/files_{feed}", "bucket")
+        _write(with_month(rows), f"{root}/orders_{feed}", "month_start")
+        spark.range(1).write.mode("overwrite").parquet(marker)
+
+
+def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, staged: str, batch_id: int) -> None:
+    """Apply one batch of deliveries to the landed tables under ``root``, by way
+    of complete copies of all that changes under ``staged``."""
+    if not path_exists(spark, f"{staged}/changed/_SUCCESS"):
+        stage_deliveries(spark, deliveries, root, staged, batch_id)
+    changed: dict[str, list] = {}
+    for row in spark.read.schema(CHANGED_SCHEMA).parquet(f"{staged}/changed").collect():
+        changed.setdefault(row.feed, []).extend([row.month_start] if row.month_start else [])
+    for feed, months in changed.items():
+        replace_months(spark.read.schema(LANDED_SCHEMA).parquet(f"{staged}/orders_{feed}"), f"{root}/orders_{feed}", months)
+        _write(spark.read.schema(MANIFEST_SCHEMA).parquet(f"{staged}/files_{feed}"), f"{root}/files_{feed}", "bucket", "dynamic")
 
 
-def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, batch_id: int) -> None:
-    """Apply one batch of deliveries to the landed tables under ``root``.
+def stage_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, staged: str, batch_id: int) -> None:
+    """Write the new content of all months and manifest buckets that a batch
+    changes and, last, the list of these months.
 
     The months and landing times of the delivered files come from the file
-    manifest, reading only the buckets of those file names. Only the months
-    that gain or lose rows are read (by partition value) and rewritten, and
-    only the touched manifest buckets are rewritten after them.
+    manifest, reading only the buckets of those file names, and only the months
+    that gain or lose rows are read, by partition value.
     """
     checked = materialized(checked_deliveries(deliveries))
     (checked.where(F.col("reason").isNotNull())
@@ -86,14 +101,14 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, batc
     w = Window.partitionBy("file_name").orderBy(F.col("arrived_at").desc())
     valid = materialized(checked.where(F.col("reason").isNull())
                          .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
+    changed = []
     for feed in ("csv", "json"):
-        path, manifest_path = f"{root}/orders_{feed}", f"{root}/files_{feed}"
         batch = valid.where(F.col("feed") == feed)
         # At most one value per bucket: bounded by MANIFEST_BUCKETS.
         buckets = sorted(r[0] for r in batch.select(_bucket(F.col("file_name"))).distinct().collect())
         if not buckets:
             continue
-        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).where(F.col("bucket").isin(buckets))
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/files_{feed}").where(F.col("bucket").isin(buckets))
         batch_files = checked_small_side(batch.select(F.col("file_name").alias("source_file")))
         landed_files = materialized(manifest.join(batch_files, "source_file", "left_semi"))
         landed_at = landed_files.groupBy(F.col("source_file").alias("file_name")).agg(
@@ -103,29 +118,16 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, batc
                  .where(F.col("_landed").isNull() | (F.col("arrived_at") >= F.col("_landed")))
                  .drop("_landed"))
         replaced = checked_small_side(mine.select(F.col("file_name").alias("source_file")))
-        new_rows = materialized(delivered_rows(mine).select(*LANDED_COLUMNS).withColumn(
-            "month_start", F.trunc("order_date", "month")))
+        new_rows = materialized(with_month(delivered_rows(mine).select(*LANDED_COLUMNS)))
         months = month_starts(landed_files.join(replaced, "source_file", "left_semi").select("month_start")
                               .unionByName(new_rows.select("month_start")))
-        if months:
-            table = spark.read.schema(LANDED_SCHEMA).parquet(path)
-            kept = table.where(F.col("month_start").isin(months)).join(replaced, "source_file", "left_anti")
-            rows = materialized(kept.select(*LANDED_COLUMNS, "month_start").unionByName(new_rows))
-            if len(month_starts(rows)) == len(months):
-                _swap_in(spark, rows, f"{root}/_staging/{feed}/batch_id={batch_id}", path, LANDED_SCHEMA,
-                         "month_start")
-            else:
-                # A month left without rows cannot be emptied by a partition
-                # swap: stage the whole table and replace it (rare).
-                whole = table.where(~F.col("month_start").isin(months)).unionByName(rows)
-                staged = f"{root}/_staging/{feed}/batch_id={batch_id}-whole"
-                (whole.hint("rebalance", "month_start").write.mode("overwrite")
-                      .option("partitionOverwriteMode", "static").partitionBy("month_start").parquet(staged))
-                (spark.read.schema(LANDED_SCHEMA).parquet(staged).write.mode("overwrite")
-                      .option("partitionOverwriteMode", "static").partitionBy("month_start").parquet(path))
+        table = spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/orders_{feed}")
+        kept = table.where(F.col("month_start").isin(months)).join(replaced, "source_file", "left_anti")
+        _write(kept.select(*LANDED_COLUMNS, "month_start").unionByName(new_rows), f"{staged}/orders_{feed}", "month_start")
         entries = manifest.join(replaced, "source_file", "left_anti").unionByName(file_months(new_rows))
-        _swap_in(spark, entries, f"{root}/_staging/files_{feed}/batch_id={batch_id}", manifest_path,
-                 MANIFEST_SCHEMA, "bucket")
+        _write(entries, f"{staged}/files_{feed}", "bucket")
+        changed += [(feed, None), *((feed, month) for month in months)]
+    spark.createDataFrame(changed, CHANGED_SCHEMA).write.mode("overwrite").parquet(f"{staged}/changed")
 
 
 def start_land_order_files(feed_files: DataFrame, landed: dict[str, DataFrame], root: str, checkpoint: str,
@@ -135,7 +137,7 @@ def start_land_order_files(feed_files: DataFrame, landed: dict[str, DataFrame],
     spark = feed_files.sparkSession
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_deliveries(spark, batch, root, batch_id)
+        apply_deliveries(spark, batch, root, f"{checkpoint}/staged/{batch_id}", batch_id)
 
     writer = (feed_files.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))

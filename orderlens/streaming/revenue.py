@@ -3,11 +3,11 @@
 The running totals live in Spark's state store under the query checkpoint;
 state holds one row per (year, month, country), bounded by the calendar, so
 no watermark is needed and rows that land long after their month still
-update it. Each micro-batch emits the groups it changed with their new
-totals. Those are written under the batch id, then merged into the result
-table: the changed months are rebuilt from the table's other groups plus the
-new totals, staged under the batch id and swapped in by partition. A batch
-replayed after a restart recomputes the same totals and writes the same rows.
+update it. Each micro-batch emits the groups it changed with their new totals.
+The months they are in are rebuilt from the table's other groups plus these
+totals, staged below the checkpoint and then swapped in by partition. A job
+may stop during the swap, with a month removed and not yet replaced; the
+replayed batch then puts its complete staged copy in place.
 """
 
 from __future__ import annotations
@@ -28,15 +28,20 @@ def feed_streams(spark: SparkSession, sources: dict[str, str], schemas: dict) ->
 
 
 RESULT_SCHEMA = "country string, lines bigint, revenue decimal(28,4), year int, month int"
-CHANGES_SCHEMA = "year int, month int, country string, lines bigint, revenue decimal(28,4), batch_id bigint"
 
 
-def merge_changes(spark: SparkSession, changes: DataFrame, root: str, batch_id: int) -> None:
-    """Merge one batch's changed groups into ``<root>/table``."""
-    table = f"{root}/table"
+def merge_changes(spark: SparkSession, changes: DataFrame, table: str, staged: str) -> None:
+    """Merge one batch's changed groups into ``table`` by way of ``staged``."""
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
+        stage_changes(spark, changes, table, staged)
+    (spark.read.schema(RESULT_SCHEMA).parquet(staged)
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("year", "month").parquet(table))
+
+
+def stage_changes(spark: SparkSession, changes: DataFrame, table: str, staged: str) -> None:
+    """Write the new content of all months with changes to ``staged``."""
     months = [(r["year"], r["month"]) for r in changes.select("year", "month").distinct().collect()]
-    if not months:
-        return
     rows = changes.select("year", "month", "country", "lines", "revenue")
     # The table is only ever written by partition swaps, which leave no
     # success marker at its root, so its folder is what tells it exists.
@@ -49,11 +54,7 @@ def merge_changes(spark: SparkSession, changes: DataFrame, root: str, batch_id:
         kept = current.join(keys, (current.year == keys._y) & (current.month == keys._m)
                             & current.country.eqNullSafe(keys._c), "left_anti")
         rows = kept.select("year", "month", "country", "lines", "revenue").unionByName(rows)
-    staged = f"{root}/_staging/batch_id={batch_id}"
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(staged)
-    (spark.read.schema(RESULT_SCHEMA).parquet(staged)
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("year", "month").parquet(table))
 
 
 def start_monthly_country_revenue(feeds: dict[str, DataFrame], root: str, checkpoint: str,
@@ -65,11 +66,10 @@ def start_monthly_country_revenue(feeds: dict[str, DataFrame], root: str, checkp
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast(REVENUE_SUM_TYPE).alias("revenue"))
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        (changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").parquet(f"{root}/changes"))
-        changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{root}/changes").where(F.col("batch_id") == batch_id)
-        merge_changes(spark, changes, root, batch_id)
+        # Written on every attempt, since this is what computes the batch's state.
+        path = f"{checkpoint}/changes/{batch_id}"
+        changed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        merge_changes(spark, spark.read.schema(changed.schema).parquet(path), f"{root}/table", f"{checkpoint}/staged/{batch_id}")
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint))

@@ -200,3 +200,46 @@ def test_long_and_damaged_deliveries(spark):
         "file_name", "feed", "timestamp_seconds(n) AS arrived_at", "content")
     found = {row.file_name: row.reason is None for row in checked_deliveries(frame).select("file_name", "reason").collect()}
     assert found == {name: valid for (name, _), (_, valid) in files.items()}
+
+
+def test_line_breaks_in_fields_and_field_counts(spark, scratch_dir):
+    """Made-up files: a line break in a quoted field, and records of four and six fields."""
+    from orderlens.sources.files import read_orders_csv, read_orders_json
+
+    head = "Date,Zip,Country,OrderID,OrderLines\r\n"
+    texts = {"a": head + '2023-11-01,1,"Two\r\nlines",7,"[]"\r\n2023-11-02,,B,8,\r\n', "b": head + "2023-11-01,1,A,7\r\n",
+             "c": head + "2023-11-01,1,A,7,[],x\r\n", "d": head}
+    os.makedirs(os.path.join(scratch_dir, "csv"))
+    os.makedirs(os.path.join(scratch_dir, "json"))
+    for name, text in texts.items():
+        with open(os.path.join(scratch_dir, "csv", name), "w", encoding="utf-8-sig", newline="") as file:
+            file.write(text)
+    for name, tail in {"a": "\n", "b": " []"}.items():
+        with open(os.path.join(scratch_dir, "json", name), "w", encoding="utf-8") as file:
+            file.write('[{"Date": "2023-11-01", "Zip": "", "OrderID": 1, "OrderLines": "[]"}]' + tail)
+    rows = read_orders_csv(spark, os.path.join(scratch_dir, "csv")).orderBy("order_id").collect()
+    assert [(r.zip, r.country, r.order_id, r.order_lines) for r in rows] == [("1", "Two\r\nlines", 7, "[]"), (None, "B", 8, None)]
+    rows = read_orders_json(spark, os.path.join(scratch_dir, "json")).collect()
+    assert [(r.file_name[-1], r.zip, r.order_id) for r in rows] == [("a", "", 1)]
+
+
+def test_rerun_follows_its_inputs(spark, scratch_dir):
+    """Made-up deliveries: a corrected order moves to another month, then the
+    input table grows; each rerun equals a run into fresh tables."""
+    columns = "order_date date, zip string, country string, order_id bigint, order_lines string, source_file string, loaded_at timestamp"
+    t0 = dt.datetime(2023, 12, 1)
+    json_feed = spark.createDataFrame([], columns)
+    base = [(dt.date(2023, 9, 3), "1", "Peru", 1, "[]", "kept.csv", t0)]
+    head = "Date,Zip,Country,OrderID,OrderLines\r\n"
+    files = [("a.csv", "csv", t0, head + "2023-10-05,1,A,7,\r\n")]
+    schema = "file_name string, feed string, arrived_at timestamp, content string"
+    for step in range(3):
+        if step == 1:
+            files.append(("a.csv", "csv", t0 + dt.timedelta(1), head + "2023-11-05,1,A,7,\r\n"))
+        if step == 2:
+            base.append((dt.date(2023, 8, 3), "1", "Peru", 2, "[]", "new.csv", t0))
+        landed = {"csv": spark.createDataFrame(base, columns), "json": json_feed}
+        again, fresh = (land(spark, spark.createDataFrame(files, schema), landed, os.path.join(scratch_dir, name))
+                        for name in ("again", f"fresh{step}"))
+        assert _spark_rows(again) == _spark_rows(fresh)
+        assert sum(_spark_rows(again).values()) == len(base) + 1
