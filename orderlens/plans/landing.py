@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import storage_root
+from ..sources.corrections import corrected_deliveries
 from ..sources.landing import land_order_files as land
 from ..sources.tables import read_feed_files, read_feeds
 
@@ -15,3 +16,9 @@ def land_order_files(spark: SparkSession, folder: str) -> DataFrame:
     tables of ``folder``; bad deliveries go to a quarantine table."""
     root = f"{storage_root(spark, folder)}/landing"
     return land(spark, read_feed_files(spark, folder), read_feeds(spark, folder, feeds=("csv", "json")), root)
+
+
+def corrected_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each repeated delivery of the landing zone removed, changed or added,
+    compared with the version of the file before it."""
+    return corrected_deliveries(read_feed_files(spark, folder), read_feeds(spark, folder, feeds=("csv", "json")))

@@ -60,11 +60,12 @@ def checked_deliveries(feed_files: DataFrame) -> DataFrame:
     return csv.select(*cols).unionByName(js.select(*cols))
 
 
-def delivered_rows(deliveries: DataFrame) -> DataFrame:
+def delivered_rows(deliveries: DataFrame, *kept: str) -> DataFrame:
     """Landed rows of valid deliveries: one per record, text kept exactly,
-    an empty CSV field or JSON null as null."""
+    an empty CSV field or JSON null as null. The columns ``kept`` of the
+    deliveries follow."""
     rows = deliveries.where(F.col("reason").isNull()).select(
-        "feed", "file_name", "arrived_at", F.explode("records").alias("r"))
+        "feed", "file_name", "arrived_at", *kept, F.explode("records").alias("r"))
     r = F.col("r")
 
     def text(name: str) -> Column:
@@ -74,7 +75,7 @@ def delivered_rows(deliveries: DataFrame) -> DataFrame:
         F.col("feed").alias("source"), F.to_date(r["Date"], "yyyy-MM-dd").alias("order_date"),
         text("Zip").alias("zip"), text("Country").alias("country"),
         r["OrderID"].cast("bigint").alias("order_id"), text("OrderLines").alias("order_lines"),
-        F.col("file_name").alias("source_file"), F.col("arrived_at").alias("loaded_at"))
+        F.col("file_name").alias("source_file"), F.col("arrived_at").alias("loaded_at"), *kept)
 
 
 def month_starts(df: DataFrame, col: str = "month_start") -> list:
