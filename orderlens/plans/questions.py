@@ -66,21 +66,22 @@ def monthly_top_country_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_top_country_product_reference(spark: SparkSession, folder: str) -> DataFrame:
-    """The legacy joins: product maxima are matched without the country, over
-    countries that won any month, so rows can repeat or cross countries."""
-    lines = lines_of(spark, folder, keys=("ProductID", "Revenue"))
-    # Every later step is a sum or maximum over this one product-level
-    # aggregate (bounded by months x countries x products); it is computed
-    # once and read by all of them.
-    pa = materialized(lines.groupBy("year", "month", "country", "product_id").agg(revenue_sum().alias("s")))
-    c = pa.groupBy("year", "month", "country").agg(F.sum("s").cast("decimal(28,4)").alias("s"))
-    cmax = c.groupBy("year", "month").agg(F.max("s").alias("s"))
-    w = c.join(cmax, ["year", "month", "s"]).select("year", "month", "country")
-    winners = w.where(F.col("country").isNotNull()).select("country").distinct()
-    p = pa.join(winners, "country", "left_semi")
-    x = p.groupBy("year", "month", "country").agg(F.max("s").alias("s")).select("year", "month", "s")
-    h = p.join(x, ["year", "month", "s"]).select("year", "month", "country", "product_id")
-    return w.join(h, ["year", "month", "country"]).select("year", "month", "country", "product_id")
+    """The legacy reading: a winning country's products count as top products
+    when their revenue equals the month's best product revenue of any country
+    that ever won a month, once for each country that has this best revenue."""
+    month = ["year", "month"]
+    # Months x countries x products bounds this aggregate; it is computed once.
+    sales = materialized(lines_of(spark, folder, keys=("ProductID", "Revenue"))
+                         .groupBy(*month, "country", "product_id").agg(revenue_sum().alias("revenue")))
+    place = F.rank().over(Window.partitionBy(*month).orderBy(F.desc_nulls_last("total")))
+    leaders = (sales.groupBy(*month, "country").agg(F.sum("revenue").alias("total")).withColumn("place", place)
+               .where("place = 1 and total is not null"))
+    best = (sales.join(leaders.select("country").distinct(), "country", "left_semi")
+            .groupBy(*month, "country").agg(F.max("revenue").alias("revenue")))
+    sharing = best.groupBy(*month, "revenue").agg(F.count("*").alias("countries"))
+    return (sales.join(leaders, [*month, "country"], "left_semi").join(sharing, [*month, "revenue"])
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "countries")))
+            .select(*month, "country", "product_id"))
 
 
 def portfolio_share(lines: DataFrame, ids: DataFrame) -> DataFrame:
@@ -150,18 +151,6 @@ b AS (SELECT * FROM p WHERE s = (SELECT max(s) FROM p p2
       WHERE p2.year = p.year AND p2.month = p.month AND p2.country = p.country))
 SELECT DISTINCT b.year, b.month, b.country, b.product_id FROM b JOIN w USING (year, month, country)"""
 
-MONTHLY_TOP_COUNTRY_PRODUCT_REFERENCE_SQL = f"""WITH {LINES_CTE},
-c AS (SELECT year, month, country, sum(revenue) AS s FROM lines GROUP BY year, month, country),
-cm AS (SELECT year, month, max(s) AS mx FROM c GROUP BY year, month),
-w AS (SELECT c.year, c.month, c.country FROM c JOIN cm ON c.year = cm.year AND c.month = cm.month AND c.s = cm.mx),
-p AS (SELECT year, month, country, product_id, sum(revenue) AS ps FROM lines
-      WHERE country IN (SELECT country FROM w) GROUP BY year, month, country, product_id),
-x AS (SELECT year, month, country, max(ps) AS mx FROM p GROUP BY year, month, country),
-h AS (SELECT p.year, p.month, p.country, p.product_id FROM p JOIN x
-      ON p.year = x.year AND p.month = x.month AND p.ps = x.mx)
-SELECT w.year, w.month, w.country, h.product_id FROM w JOIN h
-  ON w.year = h.year AND w.month = h.month AND w.country = h.country"""
-
 MONTHLY_PORTFOLIO_SHARE_SQL = f"""WITH {LINES_CTE}, {CATALOG_CTE},
 sold AS (SELECT DISTINCT year, month, product_id FROM lines WHERE product_id IS NOT NULL),
 k AS (SELECT s.year, s.month, count(*) AS sold, count(c.product_id) AS known

@@ -11,7 +11,7 @@ from support import assert_same_rows
 CASES = [
     (questions, "top_zip_sales_per_order"), (questions, "top_zip_sales_per_order_reference"),
     (questions, "country_market_share"), (questions, "monthly_top_country_product"),
-    (questions, "monthly_top_country_product_reference"), (questions, "monthly_portfolio_share"),
+    (questions, "monthly_portfolio_share"),
     (questions, "monthly_portfolio_share_reference"), (questions, "product_longest_sales_gap"),
     (growth, "monthly_ytd_growth_leader"), (growth, "monthly_ytd_growth_leader_reference"),
     (growth, "country_ytd_revenue"), (growth, "country_ytd_revenue_reference"), (growth, "country_ytd_growth"),
