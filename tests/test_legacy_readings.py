@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from cases import d, lines_json, write_tables
-from orderlens.plans import questions
+from orderlens.plans import growth, questions
 
 
 @pytest.mark.parametrize(("second_country", "expected"), [
@@ -28,3 +28,12 @@ def test_tied_countries_repeat_each_other(spark, scratch_dir):
         (d("2022-01-05"), "1", "X", 1, lines_json((1, 1, 100))), (d("2022-01-06"), "1", "Y", 2, lines_json((2, 1, 100)))])
     rows = questions.monthly_top_country_product_reference(spark, scratch_dir).collect()
     assert sorted((row.country, row.product_id) for row in rows) == [("X", 1), ("X", 1), ("Y", 2), ("Y", 2)]
+
+
+def test_growth_from_zero_fails_only_in_the_legacy_reading(spark, scratch_dir):
+    months = [f"2022-{month:02d}-10" for month in range(1, 13)] + ["2023-01-10"]
+    write_tables(spark, scratch_dir, csv=[
+        (d(day), "1", "X", number, lines_json((1, 1, 5 if number else 0))) for number, day in enumerate(months)])
+    assert growth.monthly_ytd_growth_leader(spark, scratch_dir).collect() == []
+    with pytest.raises(Exception, match="prior year-to-date revenue is zero"):
+        growth.monthly_ytd_growth_leader_reference(spark, scratch_dir).collect()
