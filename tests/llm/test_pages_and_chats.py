@@ -44,6 +44,14 @@ def test_blocks_of_damaged_markup():
     assert main_text.page_blocks("") == []
 
 
+@pytest.mark.parametrize("before", [
+    "<svg-icon name='x'></svg-icon>", "<template-card>", "<style-guide></style-guide>", "<svg class='i'/>", "<svg/>",
+    "<svg title='a>b' />", "<svg viewBox='0 0 1 1'><title>no</title><path d='M0'/></svg>", "<style\n>p{}</style >"])
+def test_article_after_icons_and_custom_elements(before):
+    blocks = main_text.page_blocks(f"<h1>T</h1>{before}<article><p>a<p>b</article>")
+    assert [block.text for block in blocks] == ["T", "a", "b"]
+
+
 def test_main_text_of_unseen_pages(spark):
     rng = np.random.default_rng(123)
     pages = [sample_page(rng) for _ in range(200)]
