@@ -85,3 +85,12 @@ def test_every_reply_is_one_example(spark):
     assert found[1].turns_sha256 == hashlib.sha256(b"user\nU</s>\nassistant\nA1\nuser\nU2\nassistant\n\n").hexdigest()
     assert (found[1].n_turns, found[1].loss_chars, found[1].loss_sha256) == (4, 2, hashlib.sha256(b"A1").hexdigest())
     assert found[2].loss_chars == 0 and chat.conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_a_wrong_context_is_noticed(spark):
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d")]
+    turns = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert chat.digest_turns(turns).first().loss_sha256 == hashlib.sha256(b"bd").hexdigest()
+    shifted = turns.withColumn("context_chars", F.col("context_chars") - F.when(F.col("position") == 3, 1).otherwise(0))
+    with pytest.raises(Exception, match="context of 43 characters instead of 44"):
+        chat.digest_turns(shifted).collect()
