@@ -94,3 +94,15 @@ def test_a_wrong_context_is_noticed(spark):
     shifted = turns.withColumn("context_chars", F.col("context_chars") - F.when(F.col("position") == 3, 1).otherwise(0))
     with pytest.raises(Exception, match="context of 43 characters instead of 44"):
         chat.digest_turns(shifted).collect()
+
+
+def test_long_conversations_are_read_turn_by_turn(spark):
+    rows = [(key, turn, ("user", "assistant")[turn % 2], f"ä{turn}</s>") for key in (None, 1, 2, 3) for turn in range(10 if key == 3 else 40)]
+    turns = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    whole = {tuple(row) for row in chat.digest_turns(turns).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert {tuple(row) for row in chat.digest_turns(turns, row_chars=500).collect()} == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(whole) == 4
