@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import materialized
 from ..sources.tables import read_table
-from .words import ALPHANUMERIC, find_in, hash_words, shingle_hashes, text_slices, within_texts
+from .words import ALPHANUMERIC, Texts, find_in, hash_words, shingle_hashes, text_slices, within_texts
 
 #: Words in a window. An item of fewer words is one window.
 WINDOW = 13
@@ -91,6 +91,40 @@ def read_block(path: str) -> dict[int, tuple[np.ndarray, np.ndarray, pa.Array]]:
     return block
 
 
+def search_texts(texts: Texts, files: list[str]) -> tuple[np.ndarray, np.ndarray, dict[int, set[str]]]:
+    """Per text its words and how many of them are inside a benchmark window;
+    and the items with windows in a text, by its number."""
+    words = hash_words(texts, ALPHANUMERIC)
+    covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+    found: dict[int, set[str]] = {}
+    for path in files:
+        for size, (prints, windows, items) in read_block(path).items():
+            own = fingerprints(words.hashes, size)
+            if not len(own):
+                continue
+            changes = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            hit = np.repeat(find_in(prints, own[changes]), np.diff(np.append(changes, len(own))))
+            at = np.flatnonzero(hit)
+            text = np.searchsorted(words.first, at, side="right") - 1
+            inside = at + size <= words.first[text + 1]
+            at, text = at[inside], text[inside]
+            full = shingle_hashes(words.hashes, size)[at]
+            same = find_in(windows, full)
+            at, text, full = at[same], text[same], full[same]
+            np.add.at(covered, at, 1)
+            np.add.at(covered, at + size, -1)
+            low, high = np.searchsorted(windows, full), np.searchsorted(windows, full, side="right")
+            for number, a, b in set(zip(text.tolist(), low.tolist(), high.tolist())):
+                found.setdefault(number, set()).update(items.slice(a, b - a).to_pylist())
+    hits = np.concatenate([[0], np.cumsum(np.cumsum(covered)[:-1] > 0)])
+    return np.diff(words.first).astype(np.int64), (hits[words.first[1:]] - hits[words.first[:-1]]).astype(np.int64), found
+
+
+def is_contaminated(n_words, n_hit, words_per_hit: int):
+    """The verdict on documents, from columns or arrays."""
+    return (n_hit > 0) & (n_hit * words_per_hit >= n_words)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, words_per_hit: int = WORDS_PER_HIT) -> DataFrame:
     """Per document: its id, ``n_words``, ``n_hit`` (words inside a benchmark
     window), ``items`` (sorted ids of the items with windows in it) and
@@ -106,46 +140,29 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, words_per_hit: int
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in text_slices(batch["text"]):
-                words = hash_words(texts, ALPHANUMERIC)
-                rows = len(texts.bounds) - 1
-                covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-                found: dict[int, set[str]] = {}
-                for path in files:
-                    for size, (prints, windows, items) in read_block(path).items():
-                        own = fingerprints(words.hashes, size)
-                        if not len(own):
-                            continue
-                        changes = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-                        hit = np.repeat(find_in(prints, own[changes]), np.diff(np.append(changes, len(own))))
-                        at = np.flatnonzero(hit)
-                        text = np.searchsorted(words.first, at, side="right") - 1
-                        inside = at + size <= words.first[text + 1]
-                        at, text = at[inside], text[inside]
-                        full = shingle_hashes(words.hashes, size)[at]
-                        same = find_in(windows, full)
-                        at, text, full = at[same], text[same], full[same]
-                        np.add.at(covered, at, 1)
-                        np.add.at(covered, at + size, -1)
-                        low, high = np.searchsorted(windows, full), np.searchsorted(windows, full, side="right")
-                        for number, a, b in set(zip(text.tolist(), low.tolist(), high.tolist())):
-                            found.setdefault(number, set()).update(items.slice(a, b - a).to_pylist())
-                hits = np.concatenate([[0], np.cumsum(np.cumsum(covered)[:-1] > 0)])
+                n_words, n_hit, found = search_texts(texts, files)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch["doc_id"].slice(row, rows), "n_words": np.diff(words.first).astype(np.int64),
-                    "n_hit": (hits[words.first[1:]] - hits[words.first[:-1]]).astype(np.int64),
-                    "items": pa.array([sorted(found.get(i, set()) - {None}) for i in range(rows)],
+                    "doc_id": batch["doc_id"].slice(row, len(n_words)), "n_words": n_words, "n_hit": n_hit,
+                    "items": pa.array([sorted(found.get(i, set()) - {None}) for i in range(len(n_words))],
                                       pa.list_(pa.string()))})
 
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         scan, "doc_id long, n_words long, n_hit long, items array<string>")
-    return found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words")))
+    return found.withColumn("contaminated", is_contaminated(F.col("n_words"), F.col("n_hit"), words_per_hit))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, words_per_hit: int = WORDS_PER_HIT) -> DataFrame:
-    """``docs`` without the contaminated ones."""
-    found = find_contamination(docs, benchmark, words_per_hit)
-    dropped = materialized(found.where("contaminated").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the contaminated ones. Each row is judged by its own
+    text, so ids may be missing or repeated."""
+    files = index_benchmark(benchmark)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in text_slices(batch["text"]):
+                n_words, n_hit, _ = search_texts(texts, files)
+                yield batch.slice(row, len(n_words)).filter(pa.array(~is_contaminated(n_words, n_hit, words_per_hit)))
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def document_contamination(spark, folder: str) -> DataFrame:

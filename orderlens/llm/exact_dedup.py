@@ -60,9 +60,16 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a row with a smaller id has too."""
-    dropped = materialized(duplicate_groups(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text a row with a smaller id has too. Of
+    equal texts that all lack an id, one is left. Rows are dropped by id and
+    text, so another text with the same id stays."""
+    key, named = "_text_sha256", F.col(id_col).isNotNull()
+    dropped = materialized(duplicate_groups(docs, id_col, text_col).where("not kept").select(
+        F.col("doc_id").alias(id_col), F.col("text_sha256").alias(key)).distinct())
+    rows = docs.withColumn(key, F.sha2(collapsed(F.col(text_col)), 256))
+    left = rows.where(named).join(dropped, [id_col, key], "left_anti")
+    unnamed = rows.where(~named).dropDuplicates([key]).join(dropped.where(~named), key, "left_anti")
+    return left.select(docs.columns).union(unnamed.select(docs.columns))
 
 
 def document_duplicates(spark, folder: str) -> DataFrame:

@@ -134,6 +134,17 @@ def test_contamination_matches_every_window(spark, docs, texts):
         assert row.contaminated == (bool(hit) and 20 * len(hit) >= len(words))
 
 
+def test_rows_are_dropped_by_their_own_text(spark):
+    item = " ".join(f"w{k}" for k in range(20))
+    rows = [(None, item), (None, "clean"), (5, item), (5, "other"), (6, "other"), (None, "other"), (None, "clean"), (6, "last"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    listed = lambda frame: sorted(map(str, map(tuple, frame.collect())))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert listed(decontaminate.drop_contaminated(docs, benchmark)) == sorted(str(row) for row in rows if row[1] != item)
+    assert listed(exact_dedup.drop_exact_duplicates(docs)) == sorted(
+        map(str, [(5, item), (None, "clean"), (5, "other"), (6, "last"), (7, None)]))
+
+
 def test_repeated_passages_match_every_string(docs, texts, no_docs):
     seen, expected = {}, {}
     for key, text in sorted(texts.items()):
