@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import approx, feeds, growth, landing, products, questions, storage
+from .plans import approx, baskets, feeds, growth, landing, products, questions, refresh, storage, trends
 from .session import build_session
 
-JOB_MODULES = (questions, growth, products, feeds, approx, storage, landing)
+JOB_MODULES = (questions, growth, trends, products, baskets, feeds, approx, storage, landing, refresh)
 
 
 def jobs() -> dict:

@@ -26,24 +26,40 @@ def _last_month(monthly: DataFrame):
     return monthly.agg(F.max(month_index(F.col("year"), F.col("month")))).scalar()
 
 
-def country_calendar(orders: DataFrame) -> DataFrame:
+def calendar_of(every: DataFrame) -> DataFrame:
     """Per non-null country, every month from its first month with lines to the
-    data's last month, with revenue (0 when none) and ytd."""
-    every = materialized(monthly_sums(order_lines(orders, keys=("Revenue",)), ["country"]))
+    data's last month, with revenue (0 when none) and ytd. ``every`` holds the
+    monthly sums of all countries, as a stored table."""
     monthly = (every.where(F.col("country").isNotNull())
                .withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(28,4)"))))
     filled = fill_calendar(monthly, ["country"], _last_month(every))
     return year_to_date(filled, ["country"])
 
 
-def ytd_growth_rows(orders: DataFrame) -> DataFrame:
+def country_calendar(orders: DataFrame) -> DataFrame:
+    """The complete calendar of the countries in ``orders``."""
+    return calendar_of(materialized(monthly_sums(order_lines(orders, keys=("Revenue",)), ["country"])))
+
+
+def growth_rows(calendar: DataFrame) -> DataFrame:
     """YTD growth against the same calendar month a year earlier; months whose
     prior YTD is missing or zero are dropped."""
-    ytd = prior_year_value(country_calendar(orders), ["country"], "ytd", "prior_ytd")
+    ytd = prior_year_value(calendar, ["country"], "ytd", "prior_ytd")
     return (ytd.where(F.col("prior_ytd").isNotNull() & (F.col("prior_ytd") != 0))
                .select("country", "year", "month", "ytd", "prior_ytd", growth("ytd", "prior_ytd").alias("growth")))
 
 
+def ytd_growth_rows(orders: DataFrame) -> DataFrame:
+    return growth_rows(country_calendar(orders))
+
+
+def growth_leaders(rows: DataFrame) -> DataFrame:
+    """Per month, the countries with the highest growth (ties kept)."""
+    return (top_per_group(rows, ["year", "month"], "growth")
+            .select("year", "month", "country", F.col("growth").alias("ytd_growth"))
+            .orderBy("year", "month", "country"))
+
+
 def recorded_ytd(lines: DataFrame) -> DataFrame:
     """YTD over recorded months only (a null country is one country)."""
     return year_to_date(monthly_sums(lines, ["country"]), ["country"])
@@ -89,18 +105,12 @@ def country_ytd_growth_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_ytd_growth_leader(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the countries with the highest YTD growth (ties kept)."""
-    g = ytd_growth_rows(orders_of(spark, folder))
-    return (top_per_group(g, ["year", "month"], "growth")
-            .select("year", "month", "country", F.col("growth").alias("ytd_growth"))
-            .orderBy("year", "month", "country"))
+    return growth_leaders(ytd_growth_rows(orders_of(spark, folder)))
 
 
 def monthly_ytd_growth_leader_reference(spark: SparkSession, folder: str) -> DataFrame:
     """The leader as computed against twelve recorded months earlier."""
-    g = recorded_ytd_growth(lines_of(spark, folder, keys=("Revenue",)))
-    return (top_per_group(g, ["year", "month"], "growth")
-            .select("year", "month", "country", F.col("growth").alias("ytd_growth"))
-            .orderBy("year", "month", "country"))
+    return growth_leaders(recorded_ytd_growth(lines_of(spark, folder, keys=("Revenue",))))
 
 
 def rolling_12m_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,21 +42,23 @@ def top_zip_sales_per_order_reference(spark: SparkSession, folder: str) -> DataF
     return best_zip_per_order(order_lines(recent, keys=("Revenue",)), per="line")
 
 
-def country_market_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Each country's percentage of each year's revenue, sorted by year and country."""
-    lines = lines_of(spark, folder, keys=("Revenue",))
+def market_share(lines: DataFrame) -> DataFrame:
     shares = share_of_total(lines, ["year"], ["country"], share_col="market_share")
     return shares.select("year", "country", "market_share").orderBy("year", "country")
 
 
-def monthly_top_country_product(spark: SparkSession, folder: str) -> DataFrame:
+def country_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's percentage of each year's revenue, sorted by year and country."""
+    return market_share(lines_of(spark, folder, keys=("Revenue",)))
+
+
+def top_country_product(lines: DataFrame) -> DataFrame:
     """Per month, the top-revenue countries and each one's top products (ties kept).
 
     One aggregate at product level; country totals are a window sum over it,
     so the lines are shuffled once.
     """
-    lines = lines_of(spark, folder, keys=("ProductID", "Revenue")).where(
-        F.col("country").isNotNull() & F.col("product_id").isNotNull() & F.col("revenue").isNotNull())
+    lines = lines.where(F.col("country").isNotNull() & F.col("product_id").isNotNull() & F.col("revenue").isNotNull())
     products = lines.groupBy("year", "month", "country", "product_id").agg(revenue_sum().alias("revenue"))
     products = products.withColumn(
         "country_revenue", F.sum("revenue").over(Window.partitionBy("year", "month", "country")))
@@ -65,6 +67,11 @@ def monthly_top_country_product(spark: SparkSession, folder: str) -> DataFrame:
     return best.select("year", "month", "country", "product_id")
 
 
+def monthly_top_country_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's country with the highest revenue, and its best-selling product."""
+    return top_country_product(lines_of(spark, folder, keys=("ProductID", "Revenue")))
+
+
 def monthly_top_country_product_reference(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy reading: a winning country's products count as top products
     when their revenue equals the month's best product revenue of any country

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lines import REVENUE_SUM_TYPE
+from ..operators.cleaning import clean_orders as clean
 from ..operators.orders import LINE_COLUMNS, STORED_COLUMNS, count_copies, order_lines, stored_rows, unify_orders
 from ..session import storage_root
 from ..sources.landing import in_months, month_starts
@@ -101,6 +102,19 @@ def orders_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def cleaned_orders(spark: SparkSession, feeds: dict[str, DataFrame], path: str) -> DataFrame:
+    """Replace the table at ``path`` with the cleaned orders of the feeds."""
+    rows = clean(unify_orders(feeds, extra=("source_file", "loaded_at")))
+    write_table(rows.withColumn("month_start", F.trunc("order_date", "month")), path, ("month_start",))
+    return spark.read.parquet(path).select(rows.columns)
+
+
+def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One table of all orders with one spelling per country, repaired zip codes
+    and no repeated rows."""
+    return cleaned_orders(spark, read_feeds(spark, folder), f"{storage_root(spark, folder)}/clean_orders")
+
+
 # ---------------------------------------------------------------------------
 # Monthly country revenue, refreshed incrementally by loaded_at
 # ---------------------------------------------------------------------------
