@@ -13,8 +13,10 @@ take many times its size, so the work is cut in two ways:
   distance below ``COVER`` leads to a selected position from both, so two long
   equal passages are compared by looking up two numbers.
 
-Documents are read once and kept as blocks in the shared folder; only samples,
-candidate strings and removed spans move between machines.
+Documents are read once and kept in the shared folder as blocks of bounded size;
+only samples, candidate strings and removed spans move between machines. A sample
+that very many documents have, such as a common phrase, does not fill one bucket:
+its strings are dealt one by one, by all of their bytes.
 """
 
 from __future__ import annotations
@@ -43,6 +45,12 @@ GRAM = 24
 COVER, SELECTED = 16, (0, 1, 2, 5, 8)
 #: Buckets per shuffle partition; one bucket is sorted at a time.
 BUCKETS_PER_PARTITION = 24
+#: A block ends once it has this many bytes of text.
+BLOCK_BYTES = 4_000_000
+#: A sample in more documents than this has its strings dealt one by one.
+FREQUENT = 50_000
+#: The lowest bits of a sample, which tell in how many documents of a block it is.
+_COUNT = np.uint64(31)
 NO_ID = -2**63
 
 _BASE = 0x9E3779B97F4A7C15
@@ -92,6 +100,14 @@ def sampled_runs(texts: Texts) -> Runs:
     return Runs(start, count, text, grams[sample], mix(whole ^ mix(place)))
 
 
+def string_digests(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Hash the strings of ``SPAN`` bytes at ``start`` by all of their bytes."""
+    out = np.zeros(len(start), dtype=np.uint64)
+    for k in range(SPAN):
+        out = out * np.uint64(_BASE) + _VALUES[data[start + k]]
+    return mix(out)
+
+
 def sort_suffixes(data: np.ndarray, start: np.ndarray) -> np.ndarray:
     """``start`` in an order that puts suffixes with the same first ``SPAN`` bytes
     next to each other."""
@@ -186,7 +202,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def read_block(block: int) -> pa.Table:
-        filesystem, path = located(f"{folder}/{block:06d}.parquet")
+        filesystem, path = located(f"{folder}/{block}.parquet")
         return pq.read_table(path, filesystem=filesystem).combine_chunks()
 
     def runs_of(column: pa.Array) -> Iterator[tuple[int, int, Runs]]:
@@ -196,37 +212,49 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             done += len(texts.data)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Store a block and send the samples of its strings to their buckets; the
-        lowest bit tells that two documents of the block have the sample."""
-        block, keys, writer = TaskContext.get().partitionId(), [np.empty(0, np.uint64)], None
-        with replacing(f"{folder}/{block:06d}.parquet") as file:
-            for batch in batches:
-                writer = writer or pq.ParquetWriter(file, batch.schema, compression="zstd", use_dictionary=False)
-                writer.write_batch(batch)
-                for row, _, runs in runs_of(batch["text"]):
-                    order = np.lexsort((runs.text, runs.key))
-                    key, text = runs.key[order], runs.text[order]
-                    new = np.ones(len(key), dtype=bool)
-                    new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
-                    keys.append(key[new] & ~np.uint64(1))
-            if writer is None:
-                return
-            writer.close()
-        key, count = np.unique(np.concatenate(keys), return_counts=True)
-        key |= (count > 1).astype(np.uint64)
-        yield pa.RecordBatch.from_pydict({
-            "bucket": np.arange(buckets), "block": np.full(buckets, block),
-            "keys": pa.array([key[rows].tobytes() for _, rows in by_bucket(key, buckets)], pa.binary())})
+        """Store blocks and send the samples of their strings to their buckets. The
+        lowest bits hold the power of two reached by the block's documents with it."""
+        number, parts, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def stored() -> pa.RecordBatch:
+            with replacing(f"{folder}/{number}.parquet") as file:
+                pq.write_table(pa.Table.from_batches(parts), file, compression="zstd", use_dictionary=False)
+            keys = [np.empty(0, np.uint64)]
+            for _, _, runs in (found for part in parts for found in runs_of(part["text"])):
+                order = np.lexsort((runs.text, runs.key))
+                key, text = runs.key[order], runs.text[order]
+                new = np.ones(len(key), dtype=bool)
+                new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
+                keys.append(key[new] & ~_COUNT)
+            key, count = np.unique(np.concatenate(keys), return_counts=True)
+            key |= np.log2(count).astype(np.uint64)
+            sent = [(bucket, key[rows].tobytes()) for bucket, rows in by_bucket(key, buckets) if len(rows)] or [(0, b"")]
+            return pa.RecordBatch.from_pydict({
+                "bucket": [bucket for bucket, _ in sent], "block": np.full(len(sent), number), "keys": pa.array([own for _, own in sent], pa.binary())})
+
+        for batch in batches:
+            for row, texts in text_slices(batch["text"]):
+                parts.append(batch.slice(row, len(texts.bounds) - 1))
+                size += len(texts.data)
+                if size >= BLOCK_BYTES:
+                    yield stored()
+                    number, parts, size = number + 1, [], 0
+        if parts:
+            yield stored()
 
     def shared_samples(table: pa.Table) -> pa.Table:
-        """Tell each block which of its samples occur in two documents."""
-        one = np.uint64(1)
-        key = np.sort(joined(table["keys"], np.uint64) & ~one)
-        twice = np.unique(key[1:][key[1:] == key[:-1]])
+        """Tell each block which of its samples occur in two documents, with the lowest
+        bit set if in very many."""
+        key = np.sort(joined(table["keys"], np.uint64))
+        begins = np.flatnonzero(np.append(True, key[1:] & ~_COUNT != key[:-1] & ~_COUNT)) if len(key) else np.empty(0, np.int64)
+        counts = np.add.reduceat(np.uint64(1) << (key & _COUNT), begins) if len(key) else key
+        every = key[begins] & ~_COUNT
+        shared, frequent = every[counts > 1], every[counts > FREQUENT]
         found = []
         for keys in table["keys"].to_pylist():
-            own = np.frombuffer(keys, dtype=np.uint64)
-            found.append((own[find_in(twice, own & ~one) | (own & one == one)] & ~one).tobytes())
+            own = np.frombuffer(keys, dtype=np.uint64) & ~_COUNT
+            own = own[find_in(shared, own)]
+            found.append((own | find_in(frequent, own)).tobytes())
         return pa.table({"block": table["block"], "keys": pa.array(found, pa.binary())})
 
     def candidates(table: pa.Table) -> pa.Table:
@@ -239,8 +267,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         ids = stored["doc_id"].combine_chunks().fill_null(NO_ID).to_numpy()
         parts = []
         for row, done, runs in runs_of(stored["text"]):
-            used = find_in(shared, runs.key & ~np.uint64(1))
+            key = runs.key & ~_COUNT
+            used, often = find_in(shared, key), find_in(shared, key | np.uint64(1))
             parts.append((runs.start[used] + done, runs.count[used], ids[runs.text[used] + row], runs.key[used], runs.digest[used]))
+            if often.any():
+                start, own = ragged(runs.start[often], runs.count[often]) + done, np.repeat(runs.text[often], runs.count[often])
+                digest = string_digests(whole_texts(stored["text"]).data, start)
+                parts.append((start, np.ones_like(start), ids[own + row], digest, digest))
         start, count, doc, key, digest = map(np.concatenate, zip(*parts))
         _, first, same = np.unique(digest, return_index=True, return_inverse=True)
         source, certain = first[same], doc > doc[first][same]

@@ -32,14 +32,15 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 
 def find_revisits(pages: DataFrame) -> DataFrame:
-    """Pages whose payload a page with a smaller id has too, with that id."""
+    """Payloads that a page with a smaller id has too, with that id: ``page_id``,
+    ``digest``, ``bytes`` and ``refers_to``."""
     payload = F.coalesce("html", F.lit(""))
     digests = materialized(pages.select("page_id", F.unhex(F.sha2(payload, 256)).alias("digest"),
-                                        F.octet_length(payload).alias("bytes")).where(f"bytes >= {SMALLEST_REVISIT}"))
+                                        F.octet_length(payload).cast("long").alias("bytes")).where(f"bytes >= {SMALLEST_REVISIT}"))
     groups = digests.groupBy("digest", "bytes").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
     groups = materialized(groups.where("copies > 1"))
     return (join_group_facts(digests, groups, ["digest", "bytes"], "copies")
-            .where("page_id <> refers_to").select("page_id", "refers_to").distinct())
+            .where("page_id <> refers_to").select("page_id", "digest", "bytes", "refers_to").distinct())
 
 
 def payload_chunks(pages: DataFrame) -> DataFrame:
@@ -47,9 +48,11 @@ def payload_chunks(pages: DataFrame) -> DataFrame:
     ``bytes`` and ``digest``, ``chunk`` (from 0) and ``data``; a revisit has one
     chunk without data. The chunks of a page follow each other."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload")).join(materialized(find_revisits(pages)), "page_id", "left")
-    rows = rows.select("page_id", "url", "refers_to", F.octet_length("payload").cast("long").alias("bytes"),
-                       F.sha2("payload", 256).alias("digest"),
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("digest"),
+                        F.octet_length(payload).cast("long").alias("bytes"))
+    # An id alone may stand for several pages, whose payloads differ.
+    rows = rows.join(materialized(find_revisits(pages)), ["page_id", "digest", "bytes"], "left")
+    rows = rows.select("page_id", "url", "refers_to", "bytes", F.lower(F.hex("digest")).alias("digest"),
                        F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")).alias("payload"))
     last = F.greatest(F.ceil(F.octet_length("payload") / CHUNK_BYTES) - 1, F.lit(0))
     return (rows.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), last)))

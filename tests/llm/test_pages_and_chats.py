@@ -35,6 +35,19 @@ def test_archives_give_back_every_payload(spark, small_chunks):
     assert warc.write_archives(spark.createDataFrame([], PAGES), new_folder(spark, "tests")) == []
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, small_chunks):
+    """Made-up pages: an id stands for a copy of another page and for a text of its own."""
+    rows = [(1, "a" * 200), (2, "a" * 200), (2, "b" * 200), (2, "b" * 200), (None, "a" * 200), (None, "c" * 1500), (3, "b" * 200)]
+    pages = spark.createDataFrame([(key, "u", text, "x") for key, text in rows], PAGES)
+    read = warc.read_archives(spark, warc.write_archives(pages, new_folder(spark, "tests"))).collect()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    ends = sorted((str(row.page_id), row.payload_digest, row.refers_to or 0) for row in read if row.payload_digest)
+    refers = {(2, "a" * 200): 1, (3, "b" * 200): 2}
+    assert ends == sorted((str(key), digest(text), refers.get((key, text), 0)) for key, text in rows)
+    stored = {digest(row.data.decode()) for row in read if row.record_type == "response" and row.payload_digest and row.chunk == 0}
+    assert stored == {digest("a" * 200), digest("b" * 200)} and sum(len(row.data) for row in read) == 2300
+
+
 def test_blocks_of_damaged_markup():
     page = ("<title>T</title><script>var a='<p>';</script><div class='x'>a&amp;b <b>c</b>d<p>e<p>f<br>g</div>"
             "<!-- no --><a href='>'>h</a> i<form>j")

@@ -145,7 +145,8 @@ def test_rows_are_dropped_by_their_own_text(spark):
         map(str, [(5, item), (None, "clean"), (5, "other"), (6, "last"), (7, None)]))
 
 
-def test_repeated_passages_match_every_string(docs, texts, no_docs):
+def without_repeats(texts):
+    """What is removed from each text, string by string."""
     seen, expected = {}, {}
     for key, text in sorted(texts.items()):
         data = (text or "").encode()
@@ -155,11 +156,32 @@ def test_repeated_passages_match_every_string(docs, texts, no_docs):
                 gone[k:k + 50] = [True] * 50
         spans = sum(now and not before for before, now in zip([False, *gone], gone))
         expected[key] = (len(data), sum(gone), spans, bytes(value for value, cut in zip(data, gone) if not cut))
-    found = repeats.remove_repeats(docs).collect()
-    assert {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in found} == expected
+    return expected
+
+
+def found_repeats(docs):
+    return {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in repeats.remove_repeats(docs).collect()}
+
+
+def test_repeated_passages_match_every_string(docs, texts, no_docs):
+    assert found_repeats(docs) == without_repeats(texts)
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_a_common_phrase_does_not_hide_repeats(spark, monkeypatch):
+    """Made-up texts that all have one phrase, some with the same words around it, in many small blocks."""
+    monkeypatch.setattr(repeats, "FREQUENT", 20)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 5000)
+    rng = random.Random(3)
+    phrase = "all rights reserved by whoever wrote this"
+    around = ["".join(rng.choices("abcdefg ", k=30)) for _ in range(40)]
+    texts = {k: rng.choice(around)[rng.randrange(9):] + phrase + rng.choice(around)[:rng.randrange(31)] + f" {k} " + phrase for k in range(400)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    frame.write.parquet(path := new_folder(spark, "tests") + "/docs")
+    expected = without_repeats(texts)
+    assert found_repeats(spark.read.parquet(path)) == expected and sum(row[1] > 0 for row in expected.values()) > 100
+
+
 @pytest.fixture(scope="module")
 def ids(texts) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(default_vocabulary())
