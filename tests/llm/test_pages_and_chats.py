@@ -119,3 +119,20 @@ def test_long_conversations_are_read_turn_by_turn(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(whole) == 4
+
+
+WRAPPERS = ("container", "grid", "page", "row", "md", "desktop", "col-md-8", "zxq", "td-ss-main", "l-main", "news-detail", "c1 c2", "lightbox")
+AFTER = ("", "<h3>3 comments</h3>", "<h3>3 comments</h3><div class='comments'><p>Great piece, thanks.</p></div>",
+         "<div>We use cookies. Accept all cookies</div>", "<p>Advertisement</p>")
+
+
+@pytest.mark.parametrize("name", WRAPPERS)
+def test_wrappers_that_say_nothing_do_not_matter(name):
+    """A hand-written article in wrappers that training never saw, before notices and comments."""
+    texts = ("River towns rebuild after the flood", "The water rose for three days before it reached the market square.", "Most families had left by then.",
+             "What comes next", "Engineers will raise the old wall by a metre, the mayor said on Monday.")
+    article = "<h1>{}</h1><p>{}</p><p>{}</p><h2>{}</h2><p>{}</p>".format(*texts)
+    page = ('<body><nav><ul><li><a href="/">Home</a></li><li><a href="/a">Politics</a></li></ul></nav><div class="{}">{}</div>{}'
+            "<footer>&copy; 2024 The Gazette. All rights reserved.</footer></body>")
+    pages = [main_text.page_blocks(page.format(name, article, after)) for after in AFTER]
+    assert [text for _, text in sorted(main_text.label_pages(main_text.trained_network(), pages))] == [" ".join(texts)] * len(AFTER)
