@@ -8,14 +8,16 @@ shares with an item has the item's fingerprint: no shared span of a window's
 length is missed. Each fingerprint hit is then extended to the windows around
 it, which must agree as a whole.
 
-The benchmark index is stored in blocks of bounded size. Every task reads one
-block after the other, so a document is compared with all items in one pass
-and without a shuffle, however large the benchmark is.
+A benchmark of ordinary size is one block of windows that every task reads. A larger
+one is first joined with the fingerprints that the documents have, which leaves
+the windows that can occur in them at all; if these still fill several blocks,
+a task reads one after the other for many texts at a time.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +39,8 @@ GRAM = 8
 WORDS_PER_HIT = 20
 #: Benchmark windows in one block of the index (24 bytes each, plus item ids).
 BLOCK_ROWS = 500_000
+#: Slices of text that are compared with a block before the next one is read.
+SLICES_PER_BLOCK = 16
 
 
 def fingerprints(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -49,8 +53,23 @@ def fingerprints(hashes: np.ndarray, window: int) -> np.ndarray:
     return functools.reduce(np.minimum, (grams[k:k + count] for k in range(window - gram + 1)))
 
 
-def index_benchmark(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> list[str]:
-    """Store the windows of all items in blocks and return the blocks' files."""
+def document_fingerprints(docs: DataFrame, sizes: list[int]) -> DataFrame:
+    """The distinct fingerprints of all windows of these sizes in documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_slices(batch["text"]):
+                words = hash_words(texts, ALPHANUMERIC)
+                for size in sizes:
+                    found = np.unique(fingerprints(words.hashes, size))
+                    yield pa.RecordBatch.from_pydict({"size": np.full(len(found), size, np.int32), "fingerprint": found.view(np.int64)})
+
+    return docs.select("text").mapInArrow(run, "size int, fingerprint long").distinct()
+
+
+def index_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> list[str]:
+    """Store the windows of all items that may occur in ``docs`` in blocks and return
+    the blocks' files."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,9 +88,13 @@ def index_benchmark(benchmark: DataFrame, id_col: str = "item_id", text_col: str
 
     items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text"))
     index = items.mapInArrow(windows, "size int, fingerprint long, window long, item string").distinct()
-    blocks = -(-materialized(index).count() // BLOCK_ROWS)
-    stored = materialized(index.repartition(max(1, blocks)))
-    return sorted(stored.inputFiles())
+    index = materialized(index)
+    rows = index.count()
+    if rows > BLOCK_ROWS:
+        sizes = [row["size"] for row in index.select("size").distinct().collect()]  # at most WINDOW
+        index = materialized(index.join(document_fingerprints(docs, sizes), ["size", "fingerprint"], "left_semi"))
+        rows = index.count()
+    return sorted(materialized(index.repartition(max(1, -(-rows // BLOCK_ROWS)))).inputFiles())
 
 
 @functools.lru_cache(maxsize=1)
@@ -91,14 +114,17 @@ def read_block(path: str) -> dict[int, tuple[np.ndarray, np.ndarray, pa.Array]]:
     return block
 
 
-def search_texts(texts: Texts, files: list[str]) -> tuple[np.ndarray, np.ndarray, dict[int, set[str]]]:
-    """Per text its words and how many of them are inside a benchmark window;
-    and the items with windows in a text, by its number."""
-    words = hash_words(texts, ALPHANUMERIC)
-    covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-    found: dict[int, set[str]] = {}
-    for path in files:
-        for size, (prints, windows, items) in read_block(path).items():
+class Search:
+    """The words of some texts, and what was found of the benchmark in them so far."""
+
+    def __init__(self, texts: Texts):
+        self.words = hash_words(texts, ALPHANUMERIC)
+        self.covered = np.zeros(len(self.words.hashes) + 1, dtype=np.int64)
+        self.items: dict[int, set[str]] = {}
+
+    def compare(self, block: dict[int, tuple[np.ndarray, np.ndarray, pa.Array]]) -> None:
+        words = self.words
+        for size, (prints, windows, items) in block.items():
             own = fingerprints(words.hashes, size)
             if not len(own):
                 continue
@@ -111,13 +137,28 @@ def search_texts(texts: Texts, files: list[str]) -> tuple[np.ndarray, np.ndarray
             full = shingle_hashes(words.hashes, size)[at]
             same = find_in(windows, full)
             at, text, full = at[same], text[same], full[same]
-            np.add.at(covered, at, 1)
-            np.add.at(covered, at + size, -1)
+            np.add.at(self.covered, at, 1)
+            np.add.at(self.covered, at + size, -1)
             low, high = np.searchsorted(windows, full), np.searchsorted(windows, full, side="right")
             for number, a, b in set(zip(text.tolist(), low.tolist(), high.tolist())):
-                found.setdefault(number, set()).update(items.slice(a, b - a).to_pylist())
-    hits = np.concatenate([[0], np.cumsum(np.cumsum(covered)[:-1] > 0)])
-    return np.diff(words.first).astype(np.int64), (hits[words.first[1:]] - hits[words.first[:-1]]).astype(np.int64), found
+                self.items.setdefault(number, set()).update(items.slice(a, b - a).to_pylist())
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per text its words, and how many of them are inside a benchmark window."""
+        first = self.words.first
+        hits = np.concatenate([[0], np.cumsum(np.cumsum(self.covered)[:-1] > 0)])
+        return np.diff(first).astype(np.int64), (hits[first[1:]] - hits[first[:-1]]).astype(np.int64)
+
+
+def searched(batches: Iterator[pa.RecordBatch], files: list[str]) -> Iterator[tuple[pa.RecordBatch, Search]]:
+    """Slices of the batches with what is found in their texts."""
+    slices = ((batch.slice(row, len(texts.bounds) - 1), texts) for batch in batches for row, texts in text_slices(batch["text"]))
+    while some := list(itertools.islice(slices, SLICES_PER_BLOCK if len(files) > 1 else 1)):
+        searches = [Search(texts) for _, texts in some]
+        for path in files:
+            for search in searches:
+                search.compare(read_block(path))
+        yield from ((part, search) for (part, _), search in zip(some, searches))
 
 
 def is_contaminated(n_words, n_hit, words_per_hit: int):
@@ -135,16 +176,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, words_per_hit: int
     null or empty items match nothing, and items without an id count by their
     words but are not listed. Repeated rows are each judged alike.
     """
-    files = index_benchmark(benchmark)
+    files = index_benchmark(docs, benchmark)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, texts in text_slices(batch["text"]):
-                n_words, n_hit, found = search_texts(texts, files)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch["doc_id"].slice(row, len(n_words)), "n_words": n_words, "n_hit": n_hit,
-                    "items": pa.array([sorted(found.get(i, set()) - {None}) for i in range(len(n_words))],
-                                      pa.list_(pa.string()))})
+        for part, search in searched(batches, files):
+            n_words, n_hit = search.counts()
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part["doc_id"], "n_words": n_words, "n_hit": n_hit,
+                "items": pa.array([sorted(search.items.get(i, set()) - {None}) for i in range(len(n_words))], pa.list_(pa.string()))})
 
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         scan, "doc_id long, n_words long, n_hit long, items array<string>")
@@ -154,13 +193,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, words_per_hit: int
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, words_per_hit: int = WORDS_PER_HIT) -> DataFrame:
     """``docs`` without the contaminated ones. Each row is judged by its own
     text, so ids may be missing or repeated."""
-    files = index_benchmark(benchmark)
+    files = index_benchmark(docs, benchmark)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, texts in text_slices(batch["text"]):
-                n_words, n_hit, _ = search_texts(texts, files)
-                yield batch.slice(row, len(n_words)).filter(pa.array(~is_contaminated(n_words, n_hit, words_per_hit)))
+        for part, search in searched(batches, files):
+            yield part.filter(pa.array(~is_contaminated(*search.counts(), words_per_hit)))
 
     return docs.mapInArrow(clean, docs.schema)
 
