@@ -75,24 +75,52 @@ def test_exact_duplicates_keep_the_smallest_id(docs, texts, no_docs):
     assert exact_dedup.duplicate_groups(no_docs).count() == 0
 
 
-@pytest.mark.parametrize(("shingle", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_match_all_pairs(docs, texts, shingle, percent):
-    sets = {}
-    for key, text in texts.items():
+def shingle_sets(texts: list[str | None], shingle: int) -> list[frozenset]:
+    sets = []
+    for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
-        sets[key] = {tuple(words[k:k + shingle]) for k in range(max(1, len(words) - shingle + 1))} if words else set()
-    group = {key: key for key in sets}
+        sets.append(frozenset(tuple(words[k:k + shingle]) for k in range(max(1, len(words) - shingle + 1))) if words else frozenset())
+    return sets
+
+
+def near_groups(sets: list[frozenset], percent: int) -> list[int]:
+    """The first row that each row can reach through similar sets."""
+    group = list(range(len(sets)))
     for _ in sets:  # until no link joins two groups
-        for a in sets:
-            for b in sets:
-                common = len(sets[a] & sets[b])
-                if sets[a] and sets[b] and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+        before = list(group)
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets[:a]):
+                common = len(one & other)
+                if one and other and 100 * common >= percent * (len(one) + len(other) - common):
                     group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[key]] == group[key] for key in group):
+        if group == before:
             break
+    return group
+
+
+@pytest.mark.parametrize(("shingle", "percent", "block"), [(3, 85, 4096), (5, 80, 4096), (3, 85, 6)])
+def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch, shingle, percent, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", block)
+    keys, sets = list(texts), shingle_sets(list(texts.values()), shingle)
+    group = near_groups(sets, percent)
     found = near_dedup.near_duplicate_groups(docs, shingle, percent).collect()
-    assert {row.doc_id: row.component_id for row in found} == group
-    assert {row.doc_id: row.n_shingles for row in found} == {key: len(value) for key, value in sets.items()}
+    assert {row.doc_id: row.component_id for row in found} == {key: keys[first] for key, first in zip(keys, group)}
+    assert {row.doc_id: row.n_shingles for row in found} == {key: len(own) for key, own in zip(keys, sets)}
+
+
+def test_near_copies_go_by_their_own_text(spark, no_docs):
+    """Made-up texts: near copies without an id, others that share an id with a clean text, and blank ones."""
+    words = [f"w{k}" for k in range(60)]
+    near = [" ".join([*words[:k], "x", *words[k + 1:]]) for k in (0, 1, 58, 59)]
+    lone = [" ".join(reversed(text.split())) for text in near[:2]]
+    rows = [(5, near[0]), (5, "clean"), (9, near[1]), (9, "other"), (None, near[2]), (None, "third"), (3, near[3]), (None, lone[0]), (None, lone[1]),
+            (None, lone[1]), (7, "clean"), (8, None), (None, None), (None, " "), (11, "fine"), (11, "fine")]
+    frame = spark.createDataFrame([(key, text, "c") for key, text in rows], "doc_id long, text string, component string")
+    left = [(row.doc_id, row.text) for row in near_dedup.drop_near_duplicates(frame).collect()]
+    expected = [(5, "clean"), (9, "other"), (None, "third"), (3, near[3]), (8, None), (None, None), (None, " "), (11, "fine"), (11, "fine")]
+    assert sum(text in lone for _, text in left) == 1
+    assert sorted(map(str, (row for row in left if row[1] not in lone))) == sorted(map(str, expected))
+    assert near_dedup.drop_near_duplicates(no_docs).count() == 0
 
 
 def test_sketches_agree_like_their_sets():
@@ -110,7 +138,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {**{k: 10 for k in range(10, 41)}, **{k: 100 for k in range(100, 150)}}
 
 
-def test_contamination_matches_every_window(spark, docs, texts):
+@pytest.mark.parametrize("block", [500_000, 5])
+def test_contamination_matches_every_window(spark, docs, texts, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "BLOCK_ROWS", block)
     long_text = next(text for text in texts.values() if text and len(text.split()) == 120)
     items = {1: " ".join(long_text.split()[20:50]), 2: "Two, words!", 3: None, 4: "...", 10: "zzz not there at all"}
     rows = [*items.items(), (None, items[1])]
@@ -122,7 +152,7 @@ def test_contamination_matches_every_window(spark, docs, texts):
         for k in range(len(words) - size + 1 if words else 0):
             windows[tuple(words[k:k + size])].add(str(key))
     found = decontaminate.find_contamination(docs, spark.createDataFrame(rows, "item_id long, text string")).collect()
-    assert len(found) == len(texts)
+    assert len(found) == len(texts) and decontaminate.find_contamination(docs.limit(0), spark.createDataFrame(rows, "item_id long, text string")).count() == 0
     for row in found:
         words, hit, expected = find(texts[row.doc_id]), set(), set()
         for window, keys in windows.items():
