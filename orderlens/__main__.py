@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from .operators.joins import temporary_results
 from .plans import approx, baskets, feeds, growth, landing, products, questions, refresh, storage, trends
 from .session import build_session
 
@@ -46,11 +47,12 @@ def main(argv=None) -> None:
     if args.job not in available or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; try 'list'")
     spark = build_session(args.master)
-    result = available[args.job](spark, args.folder)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        result.show(args.show, truncate=False)
+    with temporary_results(spark):
+        result = available[args.job](spark, args.folder)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+        else:
+            result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from ..functions.lines import REVENUE_SUM_TYPE
 from ..operators.cleaning import clean_orders as clean
+from ..operators.joins import checked_small_side
 from ..operators.orders import LINE_COLUMNS, STORED_COLUMNS, count_copies, order_lines, stored_rows, unify_orders
-from ..session import storage_root
-from ..sources.landing import in_months, month_starts
+from ..session import source_tag, storage_root
+from ..sources.landing import in_months, month_starts, path_exists
 from ..sources.tables import read_feeds
+from ..streaming.revenue import merge_changes
 from .common import LINES_CTE
 from .feeds import STORED_CTE
 
@@ -81,9 +83,15 @@ def land_feeds(feeds: dict[str, DataFrame], root: str, prefix: str = "landed_")
     return out
 
 
+def landed_name(folder: str, feed: str = "") -> str:
+    """The table name of a feed landed from ``folder``; every folder has its own."""
+    return f"landed_{source_tag(folder)}_{feed}".lower()
+
+
 def land_feed_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Each landed feed as a named, month-partitioned table, read back by name."""
-    return land_feeds(read_feeds(spark, folder), storage_root(spark, folder))
+    """Each landed feed as a named, month-partitioned table (``landed_name``), read
+    back by name."""
+    return land_feeds(read_feeds(spark, folder), storage_root(spark, folder), landed_name(folder))
 
 
 def orders_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,45 +133,52 @@ def monthly_country_revenue(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast(REVENUE_SUM_TYPE).alias("revenue"))
 
 
-def read_high_water_mark(spark: SparkSession, state_path: str):
-    """The greatest loaded_at merged by the last successful run, or None."""
-    try:
-        row = spark.read.parquet(state_path).agg(F.max("loaded_at")).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row[0]
+def read_high_water_marks(spark: SparkSession, state_path: str) -> list:
+    """The greatest loaded_at that each successful run has merged, in order."""
+    if not path_exists(spark, state_path):
+        return []
+    return sorted(row[0] for row in spark.read.schema("loaded_at timestamp").parquet(state_path).collect())
 
 
 def refresh_monthly_country_revenue(spark: SparkSession, feeds: dict[str, DataFrame], table_path: str,
                                     state_path: str, until=None) -> DataFrame:
     """Merge the rows landed since the last run into the stored table.
 
-    Rows with ``loaded_at`` from the recorded high-water mark on (and not after
-    ``until``, when given) mark the (year, month) partitions they touch. Those
-    months are recomputed from all lines (late rows update their old month)
-    and overwrite only their own partitions; other months keep their rows.
-    The high-water mark is recorded after the table is written, so a failed
-    run is simply repeated and a repeated run rewrites the same months with
-    the same values.
+    Rows with ``loaded_at`` from the last high-water mark on (and not after
+    ``until``, when given) tell which groups of year, month and country they
+    touch. Those are recomputed from all lines (late rows update their old
+    month); the others keep their rows.
+
+    The months with touched groups are staged whole before they replace the stored
+    ones, and the mark is added last. A run that finds the staged months of one
+    that stopped in between puts them in place first.
     """
     orders = unify_orders(feeds, extra=("loaded_at",))
     if until is not None:
         orders = orders.where(F.col("loaded_at") <= F.lit(until))
-    mark = read_high_water_mark(spark, state_path)
+    marks = read_high_water_marks(spark, state_path)
+    staged = f"{state_path}_staged/{len(marks)}"
+    if path_exists(spark, f"{staged}/rows/_SUCCESS"):
+        merge_changes(spark, None, table_path, f"{staged}/rows")
+        spark.read.schema("loaded_at timestamp").parquet(f"{staged}/mark").write.mode("append").parquet(state_path)
+        return refresh_monthly_country_revenue(spark, feeds, table_path, state_path, until)
     # Rows at the mark itself are taken again: a file landed in the same
     # instant as the last run's newest row is not missed, and recomputing a
-    # month twice gives the same totals.
-    new = orders if mark is None else orders.where(F.col("loaded_at") >= F.lit(mark))
-    # At most one value per calendar month; as date ranges they reach the scan.
-    months = month_starts(new.select(F.trunc("order_date", "month").alias("month_start")))
-    lines = order_lines(orders.where(in_months("order_date", months)), keys=("Revenue",))
-    result = monthly_country_revenue(lines)
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("year", "month").parquet(table_path))
-    new_mark = orders.agg(F.max("loaded_at").alias("loaded_at"))
-    new_mark.write.mode("overwrite").parquet(state_path)
+    # group twice gives the same totals.
+    new = orders.where(F.col("loaded_at") >= F.lit(marks[-1])) if marks else orders
+    month = F.trunc("order_date", "month")
+    # At most one row per calendar month and country.
+    touched = checked_small_side(new.select(month.alias("month_start"), F.col("country").alias("touched")).distinct())
+    months = month_starts(touched)
+    mark = orders.agg(F.max("loaded_at").alias("loaded_at")).where("loaded_at is not null")
+    if months:
+        mine = orders.where(in_months("order_date", months)).join(
+            touched, (month == F.col("month_start")) & F.col("country").eqNullSafe(F.col("touched")), "left_semi")
+        mark.write.mode("overwrite").parquet(f"{staged}/mark")
+        merge_changes(spark, monthly_country_revenue(order_lines(mine, keys=("Revenue",))), table_path, f"{staged}/rows")
+        spark.read.schema("loaded_at timestamp").parquet(f"{staged}/mark").write.mode("append").parquet(state_path)
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], REVENUE_SCHEMA).select("year", "month", "country", "lines", "revenue")
     return spark.read.schema(REVENUE_SCHEMA).parquet(table_path).select(
         "year", "month", "country", "lines", "revenue")
 

@@ -47,10 +47,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def storage_root(spark: SparkSession, source: str) -> str:
-    """Folder for the tables and state a job derives from the input ``source``
-    (a folder of landed tables), kept apart per input: a hash of the path tells
-    folders apart whose names differ only in signs."""
+def source_tag(source: str) -> str:
+    """A name for the input ``source`` (a folder of landed tables): a hash of the path
+    tells folders apart whose names differ only in signs."""
     path = source.rstrip("/")
-    tag = re.sub(r"[^A-Za-z0-9]+", "_", path).strip("_") + "_" + hashlib.sha256(path.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/orderlens/{tag}"
+    return re.sub(r"[^A-Za-z0-9]+", "_", path).strip("_") + "_" + hashlib.sha256(path.encode()).hexdigest()[:12]
+
+
+def storage_root(spark: SparkSession, source: str) -> str:
+    """Folder for the tables and state a job derives from the input ``source``, kept
+    apart per input."""
+    return f"{shared_dir(spark)}/orderlens/{source_tag(source)}"

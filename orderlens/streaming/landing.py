@@ -2,8 +2,8 @@
 
 Each micro-batch of deliveries is validated like the batch landing. For
 every file name, the latest valid delivery of the batch replaces that file's
-rows in the landed tables (a delivery older than the rows already landed for
-its file is ignored); invalid deliveries go to the quarantine table under
+rows in the landed tables (a delivery older than one that was applied before is
+ignored); invalid deliveries go to the quarantine table under
 the batch id. A small manifest (file name -> order months, landing time),
 bucketed by file name, tells which months a re-delivered file touches without
 scanning the landed tables. Only the order months that gain or lose rows are
@@ -32,7 +32,8 @@ from ..sources.landing import (
 #: of the file names it delivers.
 MANIFEST_BUCKETS = 256
 
-#: One row per landed file and order month, with the file's landing time.
+#: One row per landed file and order month, with the arrival of the delivery that was
+#: applied (null for rows that the tables started with).
 MANIFEST_SCHEMA = "source_file string, month_start date, loaded_at timestamp, bucket int"
 
 #: The months that a batch changes per feed; a null month stands for the feed itself.
@@ -67,7 +68,9 @@ def initialize_landed(landed: dict[str, DataFrame], root: str) -> None:
         country = F.col("country") if "country" in base.columns else F.lit(None).cast("string")
         rows = base.select(F.lit(feed).alias("source"), "order_date", "zip", country.alias("country"),
                            "order_id", "order_lines", "source_file", "loaded_at")
-        _write(file_months(rows), f"{root}/files_{feed}", "bucket")
+        # Any delivery replaces the rows that were there before, whenever these were loaded.
+        known = file_months(rows).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+        _write(known, f"{root}/files_{feed}", "bucket")
         _write(with_month(rows), f"{root}/orders_{feed}", "month_start")
         spark.range(1).write.mode("overwrite").parquet(marker)
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from orderlens.sources.landing import land_order_files
 from orderlens.streaming.landing import apply_deliveries, initialize_landed, read_landed
 from orderlens.streaming.revenue import merge_changes
 
@@ -40,3 +41,19 @@ def test_landed_months_and_manifest_lost_during_the_swap(spark, scratch_dir):
             _lose(f"{root}/{lost}")
         apply_deliveries(spark, batch, root, f"{scratch_dir}/staged/0", 0)
         assert sorted((r.source_file, r.order_id) for r in read_landed(spark, root).collect()) == want
+
+
+def test_stream_applies_deliveries_older_than_the_landed_rows(spark, scratch_dir):
+    # Made-up deliveries: one arrived before its file's rows were loaded, a second one before the first.
+    t0, columns = dt.datetime(2023, 12, 1), "order_date date, zip string, country string, order_id bigint, order_lines string, source_file string, loaded_at timestamp"
+    landed = {"csv": spark.createDataFrame([(dt.date(2023, 10, 3), "1", "Peru", 1, "[]", "a.csv", t0 + dt.timedelta(9))], columns),
+              "json": spark.createDataFrame([], columns)}
+    text = lambda key: f"Date,Zip,Country,OrderID,OrderLines\r\n2023-10-05,1,A,{key},\r\n"
+    schema = "file_name string, feed string, arrived_at timestamp, content string"
+    files = [("a.csv", "csv", t0 + dt.timedelta(1), text(7)), ("a.csv", "csv", t0, text(6))]
+    initialize_landed(landed, root := f"{scratch_dir}/tables")
+    for number, file in enumerate(files):
+        apply_deliveries(spark, spark.createDataFrame([file], schema), root, f"{scratch_dir}/staged/{number}", number)
+        assert [r.order_id for r in read_landed(spark, root).collect()] == [7]
+    batch = land_order_files(spark, spark.createDataFrame(files, schema), landed, f"{scratch_dir}/batch")
+    assert [r.order_id for r in batch.collect()] == [7]
