@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import materialized
 from ..sources.tables import read_table
+from .files import lean
 from .words import ALPHANUMERIC, Texts, find_in, hash_words, shingle_hashes, text_slices, within_texts
 
 #: Words in a window. An item of fewer words is one window.
@@ -64,7 +65,7 @@ def document_fingerprints(docs: DataFrame, sizes: list[int]) -> DataFrame:
                     found = np.unique(fingerprints(words.hashes, size))
                     yield pa.RecordBatch.from_pydict({"size": np.full(len(found), size, np.int32), "fingerprint": found.view(np.int64)})
 
-    return docs.select("text").mapInArrow(run, "size int, fingerprint long").distinct()
+    return docs.select("text").mapInArrow(lean(run), "size int, fingerprint long").distinct()
 
 
 def index_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> list[str]:
@@ -87,7 +88,7 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "item_i
                         "item": batch["item"].take(pa.array(text + row))})
 
     items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text"))
-    index = items.mapInArrow(windows, "size int, fingerprint long, window long, item string").distinct()
+    index = items.mapInArrow(lean(windows), "size int, fingerprint long, window long, item string").distinct()
     index = materialized(index)
     rows = index.count()
     if rows > BLOCK_ROWS:
@@ -186,7 +187,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, words_per_hit: int
                 "items": pa.array([sorted(search.items.get(i, set()) - {None}) for i in range(len(n_words))], pa.list_(pa.string()))})
 
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "doc_id long, n_words long, n_hit long, items array<string>")
+        lean(scan), "doc_id long, n_words long, n_hit long, items array<string>")
     return found.withColumn("contaminated", is_contaminated(F.col("n_words"), F.col("n_hit"), words_per_hit))
 
 
@@ -199,7 +200,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, words_per_hit: int
         for part, search in searched(batches, files):
             yield part.filter(pa.array(~is_contaminated(*search.counts(), words_per_hit)))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.mapInArrow(lean(clean), docs.schema)
 
 
 def document_contamination(spark, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Pieces whose ids are remembered at most, per Python worker.
-REMEMBERED_PIECES = 1_000_000
+#: Pieces whose ids are remembered at most, per Python worker: some 50 MB.
+REMEMBERED_PIECES = 200_000
 
 #: Texts of these characters, once in lower case, are cut by ``PIECES`` exactly as
 #: the word vocabulary cuts them; other texts go through the tokenizer whole.

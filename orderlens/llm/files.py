@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -51,6 +53,19 @@ def mapped(uri: str, dtype) -> np.ndarray:
         return np.frombuffer(file.read(), dtype=dtype)
 
 
+def lean(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, giving its memory back to the system when a task ends. Python workers
+    live on for later stages and would keep what their largest batch needed."""
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # the GNU library only
+            trim(0)
+
+    return wrapped
+
+
 def batched(rows, schema: pa.Schema, size: int = 1000):
     """Arrow batches of up to ``size`` rows from an iterator of tuples."""
     part = []

@@ -37,6 +37,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..operators.joins import checked_small_side, materialized
 from ..sources.tables import read_table
 from .components import connected_components
+from .files import lean
 from .groups import join_group_facts
 from .words import SPACED, Texts, find_in, hash_words, mix, shingle_hashes, text_slices, within_texts
 
@@ -119,7 +120,7 @@ def sketches(docs: DataFrame, shingle: int, bands: int) -> DataFrame:
                                                       mix(keys).ravel().view(np.int64))})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set1 long, set2 long, sketch binary, bands array<long>")
+        lean(run), "doc_id long, n_shingles long, set1 long, set2 long, sketch binary, bands array<long>")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -250,7 +251,7 @@ def links(rows: DataFrame, link: Callable[[pa.Table], np.ndarray]) -> DataFrame:
             linked = ids != ids[roots]
             yield pa.RecordBatch.from_pydict({"a": ids[linked], "b": ids[roots][linked]})
 
-    return rows.repartition("part").sortWithinPartitions("part", "node").mapInArrow(run, "a long, b long")
+    return rows.repartition("part").sortWithinPartitions("part", "node").mapInArrow(lean(run), "a long, b long")
 
 
 def links_within(members: DataFrame, key: str, attach: Callable[[DataFrame], DataFrame], link: Callable[[pa.Table], np.ndarray]) -> DataFrame:
@@ -328,10 +329,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
 
     def with_sets(rows: DataFrame) -> DataFrame:
         wanted = rows.join(classes.select(F.col("set1").alias("node"), F.col("first_id").alias("doc_id")), "node")
-        found = texts.join(wanted, "doc_id").mapInArrow(whole_sets, whole)
+        found = texts.join(wanted, "doc_id").mapInArrow(lean(whole_sets), whole)
         if unnamed:  # these texts can only be found by their own digest
             none = F.lit(None).cast("long")
-            others = texts.where("doc_id is null").select("text", none.alias("node"), none.alias("part")).mapInArrow(whole_sets, whole)
+            others = texts.where("doc_id is null").select("text", none.alias("node"), none.alias("part")).mapInArrow(lean(whole_sets), whole)
             found = found.unionByName(others.drop("part").dropDuplicates(["node"]).join(wanted.where("doc_id is null").drop("doc_id"), "node"))
         return found
 
@@ -371,10 +372,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
                 yield batch.slice(row, len(first) - 1).append_column("_set", pa.array(set_digests(hashes, first)[0]))
 
     schema = StructType([*docs.schema.fields, StructField("_set", LongType())])
-    unsure = named.join(mixed, "doc_id", "left_semi").select(docs.columns).mapInArrow(with_digest, schema)
+    unsure = named.join(mixed, "doc_id", "left_semi").select(docs.columns).mapInArrow(lean(with_digest), schema)
     kept = found.where("first").select("doc_id", F.col("set1").alias("_set"), "component").distinct()
     unsure = unsure.join(kept.drop("component"), ["doc_id", "_set"], "left_semi")
-    unnamed = docs.where(F.col("doc_id").isNull()).mapInArrow(with_digest, schema).join(
+    unnamed = docs.where(F.col("doc_id").isNull()).mapInArrow(lean(with_digest), schema).join(
         kept.where("doc_id is null").select("_set", F.col("component").alias("_component")), "_set")
     # Blank texts belong to no group and all stay.
     unnamed = unnamed.where("_component is null").unionByName(unnamed.where("_component is not null").dropDuplicates(["_set"]))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import materialized
 from ..sources.tables import read_table
 from .encoding import WordEncoder, default_vocabulary
-from .files import batched
+from .files import batched, lean
 from .token_files import END_ID
 
 #: Tokens in a sequence.
@@ -143,7 +143,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENG
         yield from packer.rest()
 
     packed = materialized(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: batched(pack(batches), PIECES), PIECES_SQL))
+        lean(lambda batches: batched(pack(batches), PIECES)), PIECES_SQL))
     done, turn = packed.where("not open"), 0
     groups = 1 + (packed.agg(F.max(F.shiftright("sequence_id", 32))).first()[0] or 0)
     while True:

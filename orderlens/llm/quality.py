@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import materialized
 from ..sources.tables import read_table
+from .files import lean
 from .words import SPACED, Texts, hash_words, text_slices
 
 #: Hashed word features; the structure features follow them.
@@ -165,7 +166,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
                     "columns": [x.columns[a:b].tobytes() for a, b in zip(x.first, x.first[1:])],
                     "values": [x.values[a:b].tobytes() for a, b in zip(x.first, x.first[1:])]})
 
-    rows = picked.mapInArrow(extract, "doc_id long, quality int, columns binary, values binary").toPandas()
+    rows = picked.mapInArrow(lean(extract), "doc_id long, quality int, columns binary, values binary").toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
     sizes = rows["columns"].map(len).to_numpy(np.int64) // 4
     x = Features(np.frombuffer(b"".join(rows["columns"]), np.int32), np.frombuffer(b"".join(rows["values"]), np.float32),
@@ -194,7 +195,7 @@ def score_documents(docs: DataFrame, machine: Machine, threshold: float = THRESH
                     "doc_id": batch["doc_id"].slice(row, len(raw)),
                     "score": (1 / (1 + np.exp(-np.clip(raw, -30, 30)))).astype(np.float64)})
 
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lean(score), "doc_id long, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
@@ -208,7 +209,7 @@ def drop_low_quality(docs: DataFrame, machine: Machine, threshold: float = THRES
             if raw:
                 yield batch.filter(pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(raw), -30, 30))) >= threshold))
 
-    return docs.mapInArrow(good, docs.schema)
+    return docs.mapInArrow(lean(good), docs.schema)
 
 
 def document_quality(spark, folder: str) -> DataFrame:
