@@ -3,7 +3,8 @@
 ``STAGES`` lists the steps in order. Each takes the documents that the step
 before it kept and returns what it keeps itself; the last one returns the
 pieces of packed sequences. ``run`` stores the result of every step in the
-cluster's shared folder, so a failure never repeats more than one step.
+cluster's shared folder, so a failure never repeats more than one step, and
+removes what the step needed on the way.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm import decontaminate, exact_dedup, near_dedup, packing, quality
 from orderlens.llm.encoding import default_vocabulary
-from orderlens.operators.joins import materialized
+from orderlens.operators.joins import materialized, temporary_results
 from orderlens.sources.tables import read_table
 
 
@@ -54,5 +55,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages on the documents of a folder of tables."""
     docs = read_table(spark, folder, "documents")
     for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, folder))
+        with temporary_results(spark):
+            docs = materialized(stage(spark, docs, folder), lasting=True)
     return docs
