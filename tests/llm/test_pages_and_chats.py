@@ -115,7 +115,7 @@ def test_long_conversations_are_read_turn_by_turn(spark):
     whole = {tuple(row) for row in chat.digest_turns(turns).collect()}
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     try:
-        assert {tuple(row) for row in chat.digest_turns(turns, row_chars=500).collect()} == whole
+        assert {tuple(row) for row in chat.digest_turns(turns, expanded_chars=500).collect()} == whole
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(whole) == 4

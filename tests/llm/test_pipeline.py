@@ -14,7 +14,7 @@ import corpus_pipeline
 from orderlens.llm import quality
 from orderlens.llm.encoding import default_vocabulary
 from orderlens.llm.files import new_folder
-from test_texts import near_groups, shingle_sets
+from .test_texts import near_groups, shingle_sets
 
 COLUMNS = "doc_id long, text string, lang string, component string"
 

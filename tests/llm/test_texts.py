@@ -263,3 +263,33 @@ def test_quality_scores_odd_texts(docs, texts, no_docs):
     assert len(found) == len(texts) and all(0 <= row.score <= 1 for row in found)
     assert quality.drop_low_quality(docs, machine, threshold=0).columns == docs.columns
     assert quality.score_documents(no_docs, machine).count() == 0
+
+
+def test_scores_equal_the_sum_over_all_pairs():
+    rng = np.random.default_rng(4)
+    machine = quality.Machine(np.float32([0.3]), rng.normal(size=40).astype(np.float32), rng.normal(size=(40, quality.RANK)).astype(np.float32))
+    columns, sizes = rng.permuted(np.tile(np.arange(40), (5, 1)), axis=1)[:, :12].astype(np.int32), [12, 3, 1, 7, 12]
+    values = rng.normal(size=(5, 12)).astype(np.float32)
+    rows = quality.Features(np.concatenate([row[:size] for row, size in zip(columns, sizes)]),
+                            np.concatenate([row[:size] for row, size in zip(values, sizes)]), np.cumsum([0, *sizes]))
+    found = quality.scores(machine, rows)[0]
+    for row, size in enumerate(sizes):
+        own, x = columns[row][:size], values[row][:size]
+        total = machine.bias[0] + machine.linear[own] @ x
+        for i in range(size):
+            for j in range(i):
+                total += machine.factors[own[i]] @ machine.factors[own[j]] * x[i] * x[j]
+        assert abs(found[row] - total) < 1e-3
+
+
+def test_missing_and_repeated_ids_keep_their_tokens(spark, no_docs):
+    rows = [(None, "a b"), (None, "c"), (4, "d e f"), (4, "d e f"), (4, None), (-9, "g")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(default_vocabulary())
+    expected = sorted((str(key), [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for key, text in rows)
+    token_files.write_token_files(frame, folder := new_folder(spark, "tests"), default_vocabulary())
+    read = token_files.read_token_files(spark, folder).orderBy("start").collect()
+    assert sorted((str(row.doc_id), np.frombuffer(row.tokens, "<u4").tolist()) for row in read) == expected
+    pieces = packing.pack_documents(frame, default_vocabulary()).collect()
+    assert sorted((str(row.doc_id), np.frombuffer(row.ids, "<u4").tolist()) for row in pieces if row.length == row.doc_tokens) == expected
+    assert packing.pack_documents(no_docs, default_vocabulary()).count() == 0
