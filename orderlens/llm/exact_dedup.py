@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import materialized
+from ..operators.joins import checked_small_side, materialized
 from ..sources.tables import read_table
 from .groups import join_group_facts
 
@@ -64,9 +64,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     equal texts that all lack an id, one is left. Rows are dropped by id and
     text, so another text with the same id stays."""
     key, named = "_text_sha256", F.col(id_col).isNotNull()
-    dropped = materialized(duplicate_groups(docs, id_col, text_col).where("not kept").select(
-        F.col("doc_id").alias(id_col), F.col("text_sha256").alias(key)).distinct())
-    rows = docs.withColumn(key, F.sha2(collapsed(F.col(text_col)), 256))
+    # Checked for its size, so that the texts themselves are shuffled only if need be.
+    dropped = checked_small_side(duplicate_groups(docs, id_col, text_col).where("not kept").select(
+        F.col("doc_id").alias(id_col), F.unhex("text_sha256").alias(key)).distinct())
+    rows = docs.withColumn(key, F.unhex(F.sha2(collapsed(F.col(text_col)), 256)))
     left = rows.where(named).join(dropped, [id_col, key], "left_anti")
     unnamed = rows.where(~named).dropDuplicates([key]).join(dropped.where(~named), key, "left_anti")
     return left.select(docs.columns).union(unnamed.select(docs.columns))

@@ -328,7 +328,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     unnamed = not classes.where("first_id is null").isEmpty()
 
     def with_sets(rows: DataFrame) -> DataFrame:
-        wanted = rows.join(classes.select(F.col("set1").alias("node"), F.col("first_id").alias("doc_id")), "node")
+        wanted = checked_small_side(rows.join(classes.select(F.col("set1").alias("node"), F.col("first_id").alias("doc_id")), "node"))
         found = texts.join(wanted, "doc_id").mapInArrow(lean(whole_sets), whole)
         if unnamed:  # these texts can only be found by their own digest
             none = F.lit(None).cast("long")
@@ -357,7 +357,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
     found = materialized(near_duplicate_groups(docs, shingle, percent).withColumn("first", F.col("kept") & (
         F.col("component_id").isNotNull() | F.col("component").isNull() | (F.col("set1") == F.col("component")))))
     ids = found.where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("first").alias("some"), F.bool_and("first").alias("every"))
-    ids = materialized(ids.where("not every"))
+    ids = checked_small_side(ids.where("not every"))
     named = docs.where(F.col("doc_id").isNotNull())
     left = named.join(ids, "doc_id", "left_anti").select(docs.columns)
     mixed = ids.where("some").select("doc_id")
