@@ -51,7 +51,7 @@ def materialized(df: DataFrame, lasting: bool = False) -> DataFrame:
     spark = df.sparkSession
     run = None if lasting else _run_folder.get()
     path = f"{run or shared_dir(spark) + '/orderlens/intermediate'}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
