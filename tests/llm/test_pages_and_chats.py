@@ -109,6 +109,19 @@ def test_a_wrong_context_is_noticed(spark):
         chat.digest_turns(shifted).collect()
 
 
+def test_trained_text_comes_from_whole_examples(spark):
+    """Made-up turns: every example holds all turns before it, and the digests are those of its text."""
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"t{turn}\\</s>") for turn in range(6)]
+    turns = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    segments = [row.segment for row in turns.orderBy("position").collect()]
+    found = {row.position: row for row in chat.example_texts(turns).collect()}
+    assert {k: (row.context, row.target, row.loss) for k, row in found.items()} == {
+        k: ("".join(segments[:k]), segments[k], f"t{k}\\</s>") for k in (1, 3, 5)}
+    whole = chat.digest_turns(turns).collect()
+    assert whole == chat.digest_turns(turns, expanded_chars=0).collect()
+    assert whole == chat.digest_examples(turns).collect()
+
+
 def test_long_conversations_are_read_turn_by_turn(spark):
     rows = [(key, turn, ("user", "assistant")[turn % 2], f"ä{turn}</s>") for key in (None, 1, 2, 3) for turn in range(10 if key == 3 else 40)]
     turns = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
