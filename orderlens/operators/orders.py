@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.lines import LINE_FIELDS, parse_lines, typed_field
+from .joins import BROADCAST_MAX_ROWS, materialized
 
 #: Country given to feeds that carry none (both US feeds).
 DEFAULT_COUNTRY = "United States"
@@ -121,11 +122,28 @@ def latest_month_per_source(orders: DataFrame, date_col: str = "order_date",
     return orders.where(cond)
 
 
+def split_repeats(rows: DataFrame, columns: Sequence[str], max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those that surely have no equal in ``columns``, and
+    those that may have one. Equal rows are always in the second part.
+
+    Only hashes of eight bytes are shuffled and held in memory for this, so work on
+    repeats need not move or hold the text of all the other rows. With more than
+    ``max_rows`` repeated hashes, all rows are in the second part.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    repeated = materialized(hashed.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash"))
+    if repeated.count() > max_rows:
+        return rows.where(F.lit(False)), rows
+    once, again = (hashed.join(F.broadcast(repeated), "_hash", kind).select(rows.columns) for kind in ("left_anti", "left_semi"))
+    return once, again
+
+
 def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Collapse rows equal in every one of ``columns`` (nulls equal), counting
-    copies. A plain group-by: the partial aggregate collapses repeats before
-    the shuffle."""
-    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    copies. Only rows that may have an equal are grouped."""
+    once, again = split_repeats(rows.select(*columns), columns)
+    return once.withColumn("copies", F.lit(1).cast("long")).unionByName(
+        again.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")))
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

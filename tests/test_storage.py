@@ -8,6 +8,7 @@ import os
 
 from cases import d, lines_json, write_tables
 from orderlens.operators.joins import materialized, temporary_results
+from orderlens.operators.orders import count_copies, split_repeats
 from orderlens.plans import storage
 from orderlens.session import shared_dir
 from orderlens.sources.tables import read_feeds
@@ -87,3 +88,14 @@ def test_temporary_results_are_removed(spark):
         lasting = materialized(materialized(spark.range(5)), lasting=True)
         assert any(name.startswith("run-") for name in os.listdir(folder))
     assert lasting.count() == 5 and not any(name.startswith("run-") for name in os.listdir(folder))
+
+
+def test_only_rows_that_may_repeat_are_grouped(spark):
+    rows = [(None, "a"), ("a", None), ("b", "x"), ("b", "x"), ("c", "x"), (None, None), (None, None), (None, None)]
+    frame = spark.createDataFrame(rows, "k string, v string")
+    once, again = split_repeats(frame, ["k", "v"])
+    assert ("c", "x") in {tuple(row) for row in once.collect()}
+    assert sorted(map(str, (tuple(row) for part in (once, again) for row in part.collect()))) == sorted(map(str, rows))
+    assert split_repeats(frame, ["k", "v"], max_rows=0)[1].count() == len(rows)
+    assert {tuple(row) for row in count_copies(frame, ["k", "v"]).collect()} == {
+        (None, "a", 1), ("a", None, 1), ("b", "x", 2), ("c", "x", 1), (None, None, 3)}
