@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import checked_small_side, materialized
-from ..operators.orders import stored_rows
+from ..operators.orders import split_repeats, stored_rows
 from .landing import checked_deliveries, delivered_rows
 
 #: What tells order records apart.
@@ -36,14 +36,18 @@ def order_history(feed_files: DataFrame, landed: Mapping[str, DataFrame]) -> Dat
     replaced = checked_small_side(valid.select(F.col("file_name").alias("source_file"), F.col("first").alias("until")).distinct())
     rows = stored_rows(landed).join(replaced, "source_file", "left").where("until is null or loaded_at < until")
     rows = rows.select(*RECORD, "loaded_at", "until").unionByName(delivered_rows(valid, "until").select(*RECORD, "loaded_at", "until"))
+    # A record that is delivered once has one row, from its landing until it is replaced.
+    once, again = split_repeats(rows, RECORD)
+    single = once.where("loaded_at is not null and (until is null or loaded_at < until)").select(
+        *RECORD, F.lit(1).cast("long").alias("copies"), F.col("loaded_at").alias("valid_from"), F.col("until").alias("valid_to"))
     steps = F.explode(F.array(F.struct(F.col("loaded_at").alias("valid_from"), F.lit(1).alias("step")),
                               F.struct(F.col("until").alias("valid_from"), F.lit(-1).alias("step")))).alias("change")
     # Copies are counted before the shuffle, so a record repeated very often is one row per task.
-    changes = (rows.select(*RECORD, steps).select(*RECORD, "change.*").where("valid_from is not null")
+    changes = (again.select(*RECORD, steps).select(*RECORD, "change.*").where("valid_from is not null")
                .groupBy(*RECORD, "valid_from").agg(F.sum("step").alias("step")).where("step <> 0"))
     record = Window.partitionBy(*RECORD).orderBy("valid_from")
-    return (changes.withColumns({"copies": F.sum("step").over(record), "valid_to": F.lead("valid_from").over(record)})
-            .where("copies > 0").select(*RECORD, "copies", "valid_from", "valid_to"))
+    several = changes.withColumns({"copies": F.sum("step").over(record), "valid_to": F.lead("valid_from").over(record)})
+    return single.unionByName(several.where("copies > 0").select(*RECORD, "copies", "valid_from", "valid_to"))
 
 
 def orders_as_of(history: DataFrame, moment: dt.datetime) -> DataFrame:
