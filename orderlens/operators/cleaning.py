@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .joins import checked_small_side, materialized
+from .orders import split_repeats
 
 
 def trimmed(text: Column) -> Column:
@@ -63,4 +64,5 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     cleaned = joined.withColumns({
         "country": F.coalesce("clean_country", "country"),
         "zip": F.when(too_short, F.lpad("zip", F.col("zip_length"), F.lit("0"))).otherwise(F.col("zip"))})
-    return cleaned.select(orders.columns).distinct()
+    once, again = split_repeats(cleaned.select(orders.columns), orders.columns)
+    return once.unionByName(again.distinct())
