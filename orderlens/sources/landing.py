@@ -104,14 +104,15 @@ def differing_months(wanted: DataFrame, stored: DataFrame) -> list:
     return month_starts(rows.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0"))
 
 
-def replace_months(rows: DataFrame, path: str, months: list) -> None:
+def replace_months(rows: DataFrame, path: str, months: list, by_month: bool = False) -> None:
     """Put ``rows`` in the place of all rows that the table at ``path`` has in
     ``months``. A month without rows is overwritten with an empty file, since
-    a partition overwrite touches only partitions that it has rows for."""
+    a partition overwrite touches only partitions that it has rows for. Rows that are
+    stored ``by_month`` already are not shuffled again."""
     if not months:
         return
-    (rows.hint("rebalance", "month_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_start").parquet(path))
+    (rows if by_month else rows.hint("rebalance", "month_start")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("month_start").parquet(path)
     for month in sorted(set(months) - set(month_starts(rows))):
         (rows.drop("month_start").where(F.lit(False)).write.mode("overwrite")
              .option("partitionOverwriteMode", "static").parquet(f"{path}/month_start={month}"))

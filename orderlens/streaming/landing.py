@@ -54,8 +54,7 @@ def file_months(rows: DataFrame) -> DataFrame:
 
 def _write(rows: DataFrame, path: str, by: str, mode: str = "static") -> None:
     """Overwrite the table at ``path``, or with ``dynamic`` the partitions in ``rows``."""
-    (rows.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy(by).parquet(path))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(by).parquet(path)
 
 
 def initialize_landed(landed: dict[str, DataFrame], root: str) -> None:
@@ -70,8 +69,8 @@ def initialize_landed(landed: dict[str, DataFrame], root: str) -> None:
                            "order_id", "order_lines", "source_file", "loaded_at")
         # Any delivery replaces the rows that were there before, whenever these were loaded.
         known = file_months(rows).withColumn("loaded_at", F.lit(None).cast("timestamp"))
-        _write(known, f"{root}/files_{feed}", "bucket")
-        _write(with_month(rows), f"{root}/orders_{feed}", "month_start")
+        _write(known.hint("rebalance", "bucket"), f"{root}/files_{feed}", "bucket")
+        _write(with_month(rows).hint("rebalance", "month_start"), f"{root}/orders_{feed}", "month_start")
         spark.range(1).write.mode("overwrite").parquet(marker)
 
 
@@ -84,8 +83,10 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, stag
     for row in spark.read.schema(CHANGED_SCHEMA).parquet(f"{staged}/changed").collect():
         changed.setdefault(row.feed, []).extend([row.month_start] if row.month_start else [])
     for feed, months in changed.items():
-        replace_months(spark.read.schema(LANDED_SCHEMA).parquet(f"{staged}/orders_{feed}"), f"{root}/orders_{feed}", months)
-        _write(spark.read.schema(MANIFEST_SCHEMA).parquet(f"{staged}/files_{feed}"), f"{root}/files_{feed}", "bucket", "dynamic")
+        replace_months(spark.read.schema(LANDED_SCHEMA).parquet(f"{staged}/orders_{feed}"), f"{root}/orders_{feed}", months,
+                       by_month=True)
+        entries = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{staged}/files_{feed}")
+        _write(entries, f"{root}/files_{feed}", "bucket", "dynamic")
 
 
 def stage_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, staged: str, batch_id: int) -> None:
@@ -94,15 +95,17 @@ def stage_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, stag
 
     The months and landing times of the delivered files come from the file
     manifest, reading only the buckets of those file names, and only the months
-    that gain or lose rows are read, by partition value.
+    that gain or lose rows are read, by partition value. The rows that stay lie by
+    month, so the tasks that read them write them; only delivered rows are shuffled.
     """
     checked = materialized(checked_deliveries(deliveries))
     (checked.where(F.col("reason").isNotNull())
             .select("file_name", "feed", "arrived_at", "reason", F.lit(batch_id).alias("batch_id"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(f"{root}/quarantine"))
+    # Which deliveries are applied is settled on their names; their records are read once.
     w = Window.partitionBy("file_name").orderBy(F.col("arrived_at").desc())
-    valid = materialized(checked.where(F.col("reason").isNull())
+    valid = materialized(checked.where(F.col("reason").isNull()).select("file_name", "feed", "arrived_at")
                          .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
     changed = []
     for feed in ("csv", "json"):
@@ -116,19 +119,23 @@ def stage_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, stag
         landed_files = materialized(manifest.join(batch_files, "source_file", "left_semi"))
         landed_at = landed_files.groupBy(F.col("source_file").alias("file_name")).agg(
             F.max("loaded_at").alias("_landed"))
-        mine = materialized(
+        mine = checked_small_side(
             batch.join(landed_at, "file_name", "left")
                  .where(F.col("_landed").isNull() | (F.col("arrived_at") >= F.col("_landed")))
-                 .drop("_landed"))
-        replaced = checked_small_side(mine.select(F.col("file_name").alias("source_file")))
-        new_rows = materialized(with_month(delivered_rows(mine).select(*LANDED_COLUMNS)))
+                 .select(F.col("file_name").alias("source_file"), F.col("arrived_at").alias("applied_at")))
+        replaced = mine.select("source_file")
+        applied = checked.where(F.col("feed") == feed).join(
+            mine, F.col("file_name").eqNullSafe(F.col("source_file")) & F.col("arrived_at").eqNullSafe(F.col("applied_at")),
+            "left_semi")
+        new_rows = materialized(with_month(delivered_rows(applied).select(*LANDED_COLUMNS)))
         months = month_starts(landed_files.join(replaced, "source_file", "left_semi").select("month_start")
                               .unionByName(new_rows.select("month_start")))
         table = spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/orders_{feed}")
         kept = table.where(F.col("month_start").isin(months)).join(replaced, "source_file", "left_anti")
-        _write(kept.select(*LANDED_COLUMNS, "month_start").unionByName(new_rows), f"{staged}/orders_{feed}", "month_start")
+        _write(kept.select(*LANDED_COLUMNS, "month_start").unionByName(new_rows.hint("rebalance", "month_start")),
+               f"{staged}/orders_{feed}", "month_start")
         entries = manifest.join(replaced, "source_file", "left_anti").unionByName(file_months(new_rows))
-        _write(entries, f"{staged}/files_{feed}", "bucket")
+        _write(entries.hint("rebalance", "bucket"), f"{staged}/files_{feed}", "bucket")
         changed += [(feed, None), *((feed, month) for month in months)]
     spark.createDataFrame(changed, CHANGED_SCHEMA).write.mode("overwrite").parquet(f"{staged}/changed")
 

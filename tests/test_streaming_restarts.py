@@ -43,6 +43,29 @@ def test_landed_months_and_manifest_lost_during_the_swap(spark, scratch_dir):
         assert sorted((r.source_file, r.order_id) for r in read_landed(spark, root).collect()) == want
 
 
+def test_staged_months_are_put_in_place_without_a_shuffle(spark, scratch_dir):
+    # Made-up rows and delivery: two files share a month, and one of them is delivered again.
+    root, t0 = f"{scratch_dir}/tables", dt.datetime(2023, 12, 1)
+    columns = "order_date date, zip string, country string, order_id bigint, order_lines string, source_file string, loaded_at timestamp"
+    base = [(dt.date(2023, 10, day), "1", "Peru", day, "[]", f"{day % 2}.csv", t0) for day in range(1, 9)]
+    initialize_landed({"csv": spark.createDataFrame(base, columns), "json": spark.createDataFrame([], columns)}, root)
+    batch = spark.createDataFrame([("1.csv", "csv", t0, "Date,Zip,Country,OrderID,OrderLines\r\n2023-10-05,1,A,70,\r\n")],
+                                  "file_name string, feed string, arrived_at timestamp, content string")
+    apply_deliveries(spark, batch, root, f"{scratch_dir}/staged/0", 0)
+    context = spark.sparkContext
+    context.setJobGroup("replay", "put the staged copy in place again")
+    try:
+        apply_deliveries(spark, batch, root, f"{scratch_dir}/staged/0", 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("replay") for stage in tracker.getJobInfo(job).stageIds}
+    # Only a write that reads its files directly, not by way of a shuffle, is named after the call that writes.
+    written = [stage for stage in stages if tracker.getStageInfo(stage).name.startswith("parquet")]
+    assert len(written) == 2  # one for the orders and one for the file manifest
+    assert sorted(r.order_id for r in read_landed(spark, root).collect()) == [2, 4, 6, 8, 70]
+
+
 def test_stream_applies_deliveries_older_than_the_landed_rows(spark, scratch_dir):
     # Made-up deliveries: one arrived before its file's rows were loaded, a second one before the first.
     t0, columns = dt.datetime(2023, 12, 1), "order_date date, zip string, country string, order_id bigint, order_lines string, source_file string, loaded_at timestamp"
