@@ -10,6 +10,7 @@ from ..sources.corrections import corrected_deliveries
 from ..sources.history import order_history as follow_orders
 from ..sources.landing import land_order_files as land
 from ..sources.tables import read_feed_files, read_feeds
+from .storage import stored_table
 
 
 def land_order_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,4 +32,4 @@ def order_history(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{storage_root(spark, folder)}/order_history"
     rows = follow_orders(read_feed_files(spark, folder), read_feeds(spark, folder, feeds=("csv", "json")))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return spark.read.parquet(path)
+    return stored_table(spark, path)

@@ -17,7 +17,7 @@ from .common import catalog_ids_of
 from .growth import calendar_of, growth_leaders, growth_rows
 from .landing import land_order_files
 from .questions import best_zip_per_order, market_share, portfolio_share, top_country_product
-from .storage import cleaned_orders, materialize_lines, write_table
+from .storage import cleaned_orders, materialize_lines, stored_table, write_table
 
 #: The columns of the answers, each null where a question's answer has none.
 ANSWER_COLUMNS = {
@@ -51,4 +51,4 @@ def refresh_all_answers(spark: SparkSession, folder: str) -> DataFrame:
     answers = [found.select(F.lit(name).alias("question"), "*") for name, found in answer_all(orders, lines, catalog_ids_of(spark, folder)).items()]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers)
     write_table(rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in ANSWER_COLUMNS.items())), f"{root}/answers")
-    return spark.read.parquet(f"{root}/answers")
+    return stored_table(spark, f"{root}/answers")

@@ -52,13 +52,28 @@ def write_table(df: DataFrame, path: str, partition_by=(), name: str | None = No
         writer.save(path)
 
 
+def stored_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The table just written at ``path``.
+
+    All results of a session that read it share one view, and so one list of its
+    files, which is renewed here. A result returned before the table was replaced
+    then reads the new rows instead of looking for files that are gone.
+    """
+    view = f"stored_{source_tag(path)}"
+    if spark.catalog.tableExists(view):
+        spark.catalog.refreshTable(view)
+    else:
+        (spark.read.schema(schema) if schema else spark.read).parquet(path).createTempView(view)
+    return spark.table(view)
+
+
 def materialize_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write typed lines partitioned by year and month; return the table.
 
     Later queries filtering on year and month read only those folders.
     """
     write_table(lines.select(*LINE_COLUMNS), path, ("year", "month"))
-    return lines.sparkSession.read.schema(LINES_SCHEMA).parquet(path).select(*LINE_COLUMNS)
+    return stored_table(lines.sparkSession, path, LINES_SCHEMA).select(*LINE_COLUMNS)
 
 
 def materialize_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +118,7 @@ def orders_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
         rows = count_copies(stored_rows({source: df}), ["source", *STORED_COLUMNS])
         path = f"{root}/deduplicated_{source}"
         write_table(rows, path)
-        parts.append(spark.read.parquet(path))
+        parts.append(stored_table(spark, path))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -114,7 +129,7 @@ def cleaned_orders(spark: SparkSession, feeds: dict[str, DataFrame], path: str)
     """Replace the table at ``path`` with the cleaned orders of the feeds."""
     rows = clean(unify_orders(feeds, extra=("source_file", "loaded_at")))
     write_table(rows.withColumn("month_start", F.trunc("order_date", "month")), path, ("month_start",))
-    return spark.read.parquet(path).select(rows.columns)
+    return stored_table(spark, path).select(rows.columns)
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,8 +194,7 @@ def refresh_monthly_country_revenue(spark: SparkSession, feeds: dict[str, DataFr
         spark.read.schema("loaded_at timestamp").parquet(f"{staged}/mark").write.mode("append").parquet(state_path)
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], REVENUE_SCHEMA).select("year", "month", "country", "lines", "revenue")
-    return spark.read.schema(REVENUE_SCHEMA).parquet(table_path).select(
-        "year", "month", "country", "lines", "revenue")
+    return stored_table(spark, table_path, REVENUE_SCHEMA).select("year", "month", "country", "lines", "revenue")
 
 
 def incremental_monthly_country_revenue(spark: SparkSession, folder: str) -> DataFrame:

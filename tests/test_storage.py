@@ -99,3 +99,12 @@ def test_only_rows_that_may_repeat_are_grouped(spark):
     assert split_repeats(frame, ["k", "v"], max_rows=0)[1].count() == len(rows)
     assert {tuple(row) for row in count_copies(frame, ["k", "v"]).collect()} == {
         (None, "a", 1), ("a", None, 1), ("b", "x", 2), ("c", "x", 1), (None, None, 3)}
+
+
+def test_a_result_stays_readable_when_its_table_is_replaced(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    results = []
+    for rows in (3, 5, 4):
+        storage.write_table(spark.range(rows), path)
+        results.append(storage.stored_table(spark, path))
+        assert [result.count() for result in results] == [rows] * len(results)
