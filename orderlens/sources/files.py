@@ -22,11 +22,25 @@ from .deliveries import parse_csv_deliveries, parse_json_deliveries
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
+#: Most tasks per core that read a folder. So many keep all cores busy to the end even
+#: where some tasks hold far larger files than others.
+TASKS_PER_CORE = 32
+
+
+def _most_tasks(spark: SparkSession) -> int:
+    """The most tasks that read a folder. Spark counts a small file as several megabytes
+    and would start a task for every few of them."""
+    return max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _valid_records(spark: SparkSession, path: str, parse: Callable[..., DataFrame]) -> DataFrame:
     """One row ``r`` per record of every file below ``path`` that parses whole."""
     texts = (spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content")))
-    return parse(texts, check_lines=False).where("reason is null").select("file_name", F.explode("records").alias("r"))
+             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+             .coalesce(_most_tasks(spark)))
+    # A filter on the reason, or a plain explode, would parse every text again for its condition.
+    records = F.when(F.col("reason").isNull(), F.col("records"))
+    return parse(texts, check_lines=False).select("file_name", F.explode_outer(records).alias("r")).where("r is not null")
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 from orderlens.sources.files import (
-    read_orders_avro, read_orders_csv, read_orders_json, read_portfolio_files, write_orders_avro,
+    TASKS_PER_CORE, read_orders_avro, read_orders_csv, read_orders_json, read_portfolio_files, write_orders_avro,
 )
 
 
@@ -44,6 +44,22 @@ def test_json_reader_drops_truncated_and_empty_files(spark, scratch_dir):
     assert rows == [("good.json", "00501", 9, '[{"ProductID":1}]')]
 
 
+def test_many_small_files_share_tasks_and_are_parsed_once(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "many")
+    most = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    for k in range(most + 50):
+        _write(folder, f"{k}.json", f'[{{"Date": "2023-01-02", "Zip": "1", "OrderID": {k}, "OrderLines": "[]"}}]')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # a task for each file, if left to Spark
+    try:
+        rows = read_orders_json(spark, folder)
+        assert rows.rdd.getNumPartitions() <= most
+        assert sorted(r.order_id for r in rows.collect()) == list(range(most + 50))
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_avro_round_trip_with_text_dates(spark, scratch_dir, small_dir):
     table = spark.read.parquet(os.path.join(small_dir, "product_sales_avro.parquet"))
     path = os.path.join(scratch_dir, "avro")
