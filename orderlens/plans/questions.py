@@ -52,14 +52,15 @@ def country_market_share(spark: SparkSession, folder: str) -> DataFrame:
     return market_share(lines_of(spark, folder, keys=("Revenue",)))
 
 
-def top_country_product(lines: DataFrame) -> DataFrame:
+def top_country_product(lines: DataFrame, summed: bool = False) -> DataFrame:
     """Per month, the top-revenue countries and each one's top products (ties kept).
 
     One aggregate at product level; country totals are a window sum over it,
-    so the lines are shuffled once.
+    so the lines are shuffled once. ``summed`` lines are that aggregate already.
     """
-    lines = lines.where(F.col("country").isNotNull() & F.col("product_id").isNotNull() & F.col("revenue").isNotNull())
-    products = lines.groupBy("year", "month", "country", "product_id").agg(revenue_sum().alias("revenue"))
+    products = lines.where(F.col("country").isNotNull() & F.col("product_id").isNotNull() & F.col("revenue").isNotNull())
+    if not summed:
+        products = products.groupBy("year", "month", "country", "product_id").agg(revenue_sum().alias("revenue"))
     products = products.withColumn(
         "country_revenue", F.sum("revenue").over(Window.partitionBy("year", "month", "country")))
     winners = top_per_group(products, ["year", "month"], "country_revenue")

@@ -27,13 +27,18 @@ ANSWER_COLUMNS = {
 
 
 def answer_all(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The answers to the six business questions, from orders and their lines."""
-    monthly = materialized(monthly_sums(lines, ["country"]))
+    """The answers to the six business questions, from orders and their lines.
+
+    Four of them need no more than each product's monthly revenue per country. That is
+    summed once from the lines, and they read the sums.
+    """
+    sales = materialized(monthly_sums(lines, ["country", "product_id"]))
+    monthly = materialized(monthly_sums(sales, ["country"]))
     return {
         "top_zip_sales_per_order": best_zip_per_order(order_lines(latest_month(orders), keys=("Revenue",))),
-        "country_market_share": market_share(lines),
-        "monthly_top_country_product": top_country_product(lines),
-        "monthly_portfolio_share": portfolio_share(lines, catalog),
+        "country_market_share": market_share(sales),
+        "monthly_top_country_product": top_country_product(sales, summed=True),
+        "monthly_portfolio_share": portfolio_share(sales, catalog),
         "product_longest_sales_gap": longest_gap(lines, "product_id", "order_date"),
         "monthly_ytd_growth_leader": growth_leaders(growth_rows(calendar_of(monthly))),
     }
