Clean the text of each order once

Symptom: clean_orders trims and repairs the country and zip of every order in each of its four scans.
Evidence: over 0.01 GB the scan that looks for repeated rows took 6.1 CPU seconds and the one that fetches them 5.1, mostly in regular expressions.
Fix: rows that cleaning makes equal agree in all other columns before it, so repeats are looked for in those columns of the stored rows, and only what is written is cleaned.
Effect: at 1 GB of input CPU 1418 -> 1051 s, shuffle 3.09 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.15 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7604 -> 4728 s, shuffle 18.54 -> 18.54 GB, spill 0.00 -> 0.00 GB, read 25.65 -> 24.97 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1687 -> 1271 s, shuffle 3.07 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 4.14 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -36,9 +36,9 @@ def country_rules(orders: DataFrame) -> DataFrame:
     those that differ only in letter case (ties: the lowest by code point), and
     ``zip_length``, the commonest length of that country's all-digit zips (ties:
     the longer), null if it has none."""
-    zip_code = short_zip(F.col("zip"))
+    bare = orders.select(trimmed(F.col("country")).alias("label"), short_zip(F.col("zip")).alias("zip"))
     counts = materialized(
-        orders.select(trimmed(F.col("country")).alias("label"), F.when(is_digits(zip_code), F.length(zip_code)).alias("size"))
+        bare.select("label", F.when(is_digits(F.col("zip")), F.length("zip")).alias("size"))
         .where("label is not null").groupBy("label", "size").agg(F.count("*").alias("n")))
     folded = F.lower("label").alias("folded")
     labels = counts.groupBy("label").agg(F.sum("n").alias("n"))
@@ -49,6 +49,17 @@ def country_rules(orders: DataFrame) -> DataFrame:
             .select("label", "clean_country", "zip_length"))
 
 
+def with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """``rows`` with countries and zips put right by the ``country_rules``."""
+    columns = rows.columns
+    rows = rows.withColumns({"country": trimmed(F.col("country")), "zip": short_zip(F.col("zip"))})
+    joined = rows.join(rules, F.col("country") == F.col("label"), "left")
+    too_short = is_digits(F.col("zip")) & (F.length("zip") < F.col("zip_length"))
+    return joined.withColumns({
+        "country": F.coalesce("clean_country", "country"),
+        "zip": F.when(too_short, F.lpad("zip", F.col("zip_length"), F.lit("0"))).otherwise(F.col("zip"))}).select(columns)
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
     """``orders`` with trimmed and uniformly spelt countries, zips without their
     four-digit suffix and with the leading zeros they have lost, and each row once.
@@ -58,11 +69,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     that share an order id and differ elsewhere all stay.
     """
     rules = checked_small_side(country_rules(orders))
-    rows = orders.withColumns({"country": trimmed(F.col("country")), "zip": short_zip(F.col("zip"))})
-    joined = rows.join(rules, F.col("country") == F.col("label"), "left")
-    too_short = is_digits(F.col("zip")) & (F.length("zip") < F.col("zip_length"))
-    cleaned = joined.withColumns({
-        "country": F.coalesce("clean_country", "country"),
-        "zip": F.when(too_short, F.lpad("zip", F.col("zip_length"), F.lit("0"))).otherwise(F.col("zip"))})
-    once, again = split_repeats(cleaned.select(orders.columns), orders.columns)
-    return once.unionByName(again.distinct())
+    # Rows that cleaning makes equal agree in all other columns before it, so repeats
+    # are looked for there and each row is cleaned once.
+    once, again = split_repeats(orders, [name for name in orders.columns if name not in ("country", "zip")])
+    return with_rules(once, rules).unionByName(with_rules(again, rules).distinct())

@@ -8,6 +8,8 @@ import re
 import pytest
 
 from cases import d, write_tables
+from orderlens.operators.cleaning import clean_orders
+from orderlens.operators.joins import materialized
 from orderlens.operators.orders import unify_orders
 from orderlens.plans import storage
 from orderlens.sources.tables import read_feeds
@@ -55,3 +57,18 @@ def test_ties_and_odd_labels(spark, scratch_dir):
     found = [tuple(row) for row in storage.clean_orders(spark, scratch_dir).collect()]
     assert len(found) == len(set(found)) and set(found) == brute_force(given)
     assert {row[2] for row in found if row[0] == "json"} == {"00501"}
+
+
+def test_repeats_are_found_before_any_text_is_cleaned(spark, scratch_dir):
+    """Made-up orders: some are equal only once cleaned, others differ in one column or are null in all."""
+    day, csv = d("2022-01-01"), []
+    for country, code, number, lines in (("Peru", "0123", 1, "[]"), (" PERU", "123", 1, "[]"), ("Peru", "0123", 2, "[]"), ("Peru", "0123", 1, None),
+                                         ("Peru", "9999", 1, "[]"), (None, None, None, None), (" ", "", None, None), ("Peru ", "0123", 3, "[]")):
+        csv.append((day, code, country, number, lines))
+    write_tables(spark, scratch_dir, csv=csv)
+    found = clean_orders(materialized(unify_orders(read_feeds(spark, scratch_dir), extra=("source_file", "loaded_at"))))
+    assert sorted(map(str, (tuple(row)[2:6] for row in found.collect()))) == sorted(map(str, [
+        ("0123", "Peru", 1, "[]"), ("0123", "Peru", 2, "[]"), ("0123", "Peru", 1, None), ("9999", "Peru", 1, "[]"), (None, None, None, None),
+        ("0123", "Peru", 3, "[]")]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" in plan and "regexp_replace" not in plan.split("Join LeftSemi")[1]
